@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quintal import schema as S
 from quintal.config import DEFAULT_CONFIG as CFG
+from quintal.models import estimators, evaluation, features, production, selection, training
+from quintal.models import metrics as model_metrics
 from quintal.operators import cleaning, gates, market, profiling, splits
 from quintal.sources import tables
 
@@ -215,3 +219,181 @@ def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.period_distribution(model_dataset(spark, folder))
+
+
+# -- features and models ------------------------------------------------------------
+
+def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Temporal split rows, persisted and evenly partitioned for training."""
+    return training.training_frame(temporal_split(spark, folder))
+
+
+def _train(spark: SparkSession, folder: str) -> DataFrame:
+    return training.only(split_rows(spark, folder), "train")
+
+
+def rare_onehot(spark: SparkSession, folder: str) -> DataFrame:
+    counts = features.category_counts(_train(spark, folder), CFG.categorical_features)
+    return counts.select(
+        "column_name", "category", F.col("train_rows").cast("long"),
+        F.when(F.col("train_rows") >= CFG.rare_min_count, "own").otherwise("infrequent").alias("bucket"),
+    ).orderBy("column_name", "category")
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    cols = list(CFG.numeric(True))
+    model = features.PopulationScaler(inputCols=cols, outputCols=[c + "__scaled" for c in cols]).fit(_train(spark, folder))
+    return spark.createDataFrame(model.statistics(), "column_name string, mean double, scale double")
+
+
+def feature_assembly(spark: SparkSession, folder: str) -> DataFrame:
+    rows = split_rows(spark, folder)
+    pipe = features.feature_pipeline(CFG.categorical_features, CFG.numeric(True), CFG.rare_min_count)
+    model = pipe.fit(training.only(rows, "train"))
+    return model.transform(rows).select(
+        vector_to_array("features").alias("features"), F.col(CFG.target).alias("label"), "split"
+    )
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    rows = split_rows(spark, folder)
+    scored = model_metrics.unit_value_predictor(training.only(rows, "train"), rows)
+    return model_metrics.regression_metrics(scored, by=["split"]).orderBy("split")
+
+
+def median_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    rows = split_rows(spark, folder)
+    train = training.only(rows, "train")
+    model = training.fit(estimators.median_pipeline(CFG), train, training.key_for("median", CFG, True, "train"))
+    row = training.model_row("median", train, model.transform(training.only(rows, "validation")))
+    return row.select("train_rows", "validation_rows", F.lit(model.stages[-1].getMedian()).alias("prediction"), "mae", "rmse", "r2")
+
+
+def _one_model(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    rows = split_rows(spark, folder)
+    pipeline, train, key = training.candidate_jobs(rows, CFG)[name]
+    model = training.fit(pipeline, train, key)
+    return training.model_row(name, train, model.transform(training.only(rows, "validation")))
+
+
+def linear_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _one_model(spark, folder, "linear")
+
+
+def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _one_model(spark, folder, "random_forest")
+
+
+def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _one_model(spark, folder, "boosted_trees")
+
+
+def baseline_models(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.compare_models(split_rows(spark, folder), CFG, names=["median", "linear"])
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.compare_models(split_rows(spark, folder), CFG).select("model", "validation_rows", "mae", "rmse", "r2")
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.feature_ablation(split_rows(spark, folder), CFG)
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.grid_search(split_rows(spark, folder), CFG)
+
+
+def backtest(spark: SparkSession, folder: str) -> DataFrame:
+    rows = training.training_frame(model_dataset(spark, folder))
+    return selection.backtest(rows, CFG)
+
+
+def backtest_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return selection.backtest_ranking(backtest(spark, folder))
+
+
+def _holdout(spark: SparkSession, folder: str):
+    return evaluation.holdout_evaluation(spark, split_rows(spark, folder), CFG)
+
+
+def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder)[0]
+
+
+def december_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder)[1]
+
+
+def residual_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.residual_summary(december_predictions(spark, folder))
+
+
+def error_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.error_by_segment(december_predictions(spark, folder), CFG)
+
+
+def worst_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.worst_errors(december_predictions(spark, folder))
+
+
+def error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.error_quantiles(december_predictions(spark, folder))
+
+
+def final_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluation.final_error_report(december_predictions(spark, folder), CFG)
+
+
+def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+    _, preds, model = _holdout(spark, folder)
+    return evaluation.permutation_importance(model, preds)
+
+
+# -- production ---------------------------------------------------------------------
+
+def production_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable sale of the study year (anomalies excluded)."""
+    return model_dataset(spark, folder)
+
+
+def production_fit(spark: SparkSession, folder: str) -> DataFrame:
+    holdout = holdout_evaluation(spark, folder)
+    return production.production_fit(spark, production_rows(spark, folder), holdout, CFG)
+
+
+def _published(spark: SparkSession, folder: str):
+    """The saved production model, publishing it first when it is missing or was
+    trained on other rows."""
+    rows = production_rows(spark, folder)
+    try:
+        manifest = production.read_manifest(spark).first()
+        model = production.load_model(spark)
+        n = rows.count()
+        if manifest is None or manifest["training_rows"] != n:
+            raise LookupError("stale")
+    except Exception:
+        production_fit(spark, folder)
+        model = production.load_model(spark)
+    return model, rows
+
+
+def model_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    _published(spark, folder)
+    return production.read_manifest(spark)
+
+
+def batch_score(spark: SparkSession, folder: str) -> DataFrame:
+    model, rows = _published(spark, folder)
+    return production.batch_score(model, rows, CFG)
+
+
+def estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    model, rows = _published(spark, folder)
+    requests = tables.read_price_requests(spark, folder)
+    return production.estimate_requests(model, requests, valid(spark, folder).select("pattern_code"), rows.select("postal_prefix"), CFG)
+
+
+def production_gate(spark: SparkSession, folder: str) -> DataFrame:
+    _published(spark, folder)
+    return production.production_gate(spark, production_rows(spark, folder), CFG)

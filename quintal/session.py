@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app: str = "quintal", shuffle_partit
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room for tree fits.
+        builder = builder.config("spark.driver.memory", conf.pop("spark.driver.memory", "16g"))
     for k, v in conf.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
