@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import posixpath
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +14,12 @@ from quintal import schema as S
 from quintal.config import DEFAULT_CONFIG as CFG
 from quintal.models import estimators, evaluation, features, production, selection, training
 from quintal.models import metrics as model_metrics
-from quintal.operators import cleaning, gates, market, profiling, splits
-from quintal.sources import tables
+from quintal.operators import cleaning, gates, market, profiling, requests, splits
+from quintal.plans import processed as processed_table
+from quintal.plans import reports
+from quintal.session import work_path
+from quintal.sources import tables, workbooks
+from quintal.streaming import jobs as streams
 
 # The market slice of the overview page used by the standard slice jobs.
 STANDARD_SLICE = market.MarketSlice(
@@ -105,6 +113,10 @@ def postal_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return market.postal_prefixes(valid(spark, folder))
 
 
+def postal_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.postal_normalize(tables.read_price_requests(spark, folder))
+
+
 def pattern_labels(spark: SparkSession, folder: str) -> DataFrame:
     return market.pattern_labels(tables.read_pattern_types(spark, folder))
 
@@ -397,3 +409,71 @@ def estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
 def production_gate(spark: SparkSession, folder: str) -> DataFrame:
     _published(spark, folder)
     return production.production_gate(spark, production_rows(spark, folder), CFG)
+
+
+# -- ingestion, processed table, reports and streams --------------------------------------
+
+def _folder_key(folder: str) -> str:
+    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+
+
+def sheet_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.sheet_conformance(tables.read_sheet_headers(spark, folder), CFG)
+
+
+def ingest_interim(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the interim table (and quarantine), gate it, return it from storage."""
+    base = work_path(spark, "interim", _folder_key(folder))
+    out = workbooks.ingest_interim(
+        spark, tables.read_transfers(spark, folder), tables.read_sheet_headers(spark, folder),
+        posixpath.join(base, "rows"), posixpath.join(base, "quarantine"), CFG,
+    )
+    tables.write_table(gates.interim_gate(out), posixpath.join(base, "gate_report"))
+    return out
+
+
+def build_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed table built from the filing rows, written and read back."""
+    base = work_path(spark, "processed", _folder_key(folder))
+    processed_table.build_processed(spark, interim(spark, folder), base, CFG, enforce=False)
+    return processed_table.read_processed(spark, base)
+
+
+def apartment_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.apartment_profile_report(interim(spark, folder), CFG)
+
+
+def quality_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quality_profile_report(interim(spark, folder), CFG)
+
+
+def model_dataset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.model_dataset_audit(interim(spark, folder), CFG)
+
+
+def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Filing files arriving in ``folder`` appended to the interim table."""
+    base = work_path(spark, "streams", _folder_key(folder), "ingest")
+    stream = streams.read_stream(spark, folder, "transfers", S.INTERIM_SCHEMA)
+    return streams.incremental_ingest(
+        spark, stream, tables.read_sheet_headers(spark, folder), posixpath.join(base, "interim"),
+        posixpath.join(base, "quarantine"), posixpath.join(base, "checkpoint"), CFG,
+    )
+
+
+def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    base = work_path(spark, "streams", _folder_key(folder), "monthly_trend")
+    stream = streams.read_stream(spark, folder, "transfers", S.INTERIM_SCHEMA)
+    return streams.stream_monthly_trend(
+        spark, stream, posixpath.join(base, "store"), posixpath.join(base, "published"), posixpath.join(base, "checkpoint"), CFG
+    )
+
+
+def stream_estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    model, rows = _published(spark, folder)
+    base = work_path(spark, "streams", _folder_key(folder), "estimates")
+    stream = streams.read_stream(spark, folder, "price_requests", S.PRICE_REQUESTS_SCHEMA)
+    return streams.stream_estimate_requests(
+        spark, stream, model, valid(spark, folder).select("pattern_code"), rows.select("postal_prefix"),
+        posixpath.join(base, "answers"), posixpath.join(base, "checkpoint"), CFG,
+    )

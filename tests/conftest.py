@@ -49,8 +49,12 @@ def duck_over(folder: str):
 
 
 def _norm(v):
+    import datetime as _dt
+
     if v is None:
         return ("null",)
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
