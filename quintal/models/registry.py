@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import threading
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,28 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(name: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(name, threading.Lock())
+
+
+def key_digest(key: dict) -> str:
+    return hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
+
+
 def fit_cached(spark: SparkSession, key: dict, pipeline: Pipeline, train: DataFrame, store: str = "fits") -> PipelineModel:
-    digest = hashlib.sha1(json.dumps(key, sort_keys=True, default=str).encode()).hexdigest()[:16]
+    """Load the stored fit for ``key`` if its training rows are unchanged, else fit
+    and store it.  Concurrent requests for one key fit once."""
+    digest = key_digest(key)
+    with _lock(digest):
+        return _fit_cached(spark, digest, pipeline, train, store)
+
+
+def _fit_cached(spark: SparkSession, digest: str, pipeline: Pipeline, train: DataFrame, store: str) -> PipelineModel:
     base = work_path(spark, store, digest)
     fp = fingerprint(train)
     stored = _read_text(spark, posixpath.join(base, "fingerprint"))

@@ -35,12 +35,15 @@ def build_session(master: str = "local[*]", app: str = "quintal", shuffle_partit
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, as set by the cluster."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    The configured folder itself is used (not the per-context subfolder Spark
+    creates inside it), so stream checkpoints, published models and stored fits
+    survive a restart of the application.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that write"

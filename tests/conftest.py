@@ -22,8 +22,10 @@ def data_root() -> str:
 def spark():
     session = build_session("local[8]", app="quintal-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quintal-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        folder = tempfile.mkdtemp(prefix="run-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
@@ -103,3 +105,33 @@ def assert_same_rows(spark_rows, duck_rows):
         raise AssertionError(
             f"{sum(a.values())} vs {sum(b.values())} rows; only in Spark: {only_a}; only in SQL: {only_b}"
         )
+
+
+def interim_frame(spark, rows):
+    """A frame with the interim schema; unspecified columns are null.
+
+    The rows are made up for the test.
+    """
+    from quintal import schema as S
+
+    base = {c: None for c in S.INTERIM_COLUMNS}
+    full = []
+    for i, r in enumerate(rows):
+        d = dict(base)
+        d.update({"source_file": "wb.xlsx", "source_sheet": "JAN-2025", "source_month": 1, "source_row": i + 1})
+        d.update(r)
+        full.append(tuple(d[c] for c in S.INTERIM_COLUMNS))
+    return spark.createDataFrame(full, S.INTERIM_SCHEMA)
+
+
+def sale(**kw):
+    """An in-scope apartment sale of 2025 with plausible values, overridable."""
+    import datetime as dt
+
+    d = dict(
+        nature="1.Compra e venda", use_code=20, transfer_pct=100.0, transaction_date=dt.date(2025, 3, 10),
+        declared_value=500000.0, built_area=80.0, reference_value_prop=400000.0, postal_code=4571090,
+        pattern_code=22, pattern_description="RESIDENCIAL VERTICAL", completion_year=2000, ideal_fraction=0.01,
+    )
+    d.update(kw)
+    return d
