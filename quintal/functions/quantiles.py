@@ -68,33 +68,40 @@ def order_statistics(
     quantiles: Sequence[float],
     by: Sequence[str] = (),
     rule: str = NEAREST,
-    accuracy: int = 100_000,
+    accuracy: int = 20_000,
     exact_below: int | None = None,
+    extras: dict | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group; nulls are ignored (drop NaN first).
 
-    Returns ``by + [q, n, value]``: one row per group and quantile.  ``rule`` is
-    ``'nearest'`` (element ``floor((n-1)q + 0.5)``, 0-based, ascending) or
-    ``'midpoint'`` (mean of elements ``floor((n-1)q)`` and ``ceil((n-1)q)``, which
-    is the usual median at q = 0.5).
+    Returns ``by + [q, rows, n, value] + extras``: one row per group that has at
+    least one value, and per quantile.  ``rows`` counts the group's rows, ``n``
+    its non-null values.  ``rule`` is ``'nearest'`` (element
+    ``floor((n-1)q + 0.5)``, 0-based, ascending) or ``'midpoint'`` (mean of
+    elements ``floor((n-1)q)`` and ``ceil((n-1)q)``, the usual median at q = 0.5).
+    ``extras`` maps names to aggregate expressions over the value column
+    (``F.col("__qv")``), computed in the same first pass.
+
+    The input is read twice: once for sizes and sketches, once for the brackets.
     """
     by = list(by)
     qs = [float(q) for q in quantiles]
     if exact_below is None:
         exact_below = 2 * accuracy
     vcol = F.col(value) if isinstance(value, str) else value
-    base = df.select(*[F.col(c) for c in by], vcol.cast("double").alias(_V)).where(
-        F.col(_V).isNotNull()
-    )
+    base = df.select(*[F.col(c) for c in by], vcol.cast("double").alias(_V))
 
     margin = 10.0 / accuracy
     fractions = []
     for q in qs:
         fractions += [max(0.0, q - margin), min(1.0, q + margin)]
+    extras = dict(extras or {})
     stats = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias(_N),
+        F.count(F.lit(1)).alias("__qrows"),
+        F.count(_V).alias(_N),
         F.percentile_approx(_V, fractions, accuracy).alias("__qa"),
-    )
+        *[e.alias(f"__qx_{k}") for k, e in extras.items()],
+    ).where(F.col(_N) > 0)
     small = F.col(_N) < F.lit(exact_below)
     req_cols = []
     for i, q in enumerate(qs):
@@ -102,81 +109,63 @@ def order_statistics(
         lo = F.when(small, F.lit(float("-inf"))).otherwise(F.col("__qa")[2 * i])
         # NaN is the largest double in Spark's ordering, so it closes the full range.
         hi = F.when(small, F.lit(float("nan"))).otherwise(F.col("__qa")[2 * i + 1])
-        req_cols.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                F.lit(q).alias("q"),
-                lo.alias("lo"),
-                hi.alias("hi"),
-                pa.alias("pa"),
-                pb.alias("pb"),
-            )
-        )
-    bounds = stats.select(*by, _N, F.array(*req_cols).alias("__qr"))
+        req_cols.append(F.struct(lo.alias("lo"), hi.alias("hi"), pa.alias("pa"), pb.alias("pb")))
+    carried = ["__qrows", _N] + [f"__qx_{k}" for k in extras]
+    bounds = stats.select(*by, *carried, F.array(*req_cols).alias("__qr"))
 
-    joined = _join_on(by, base, bounds)
+    joined = _join_on(by, base.where(F.col(_V).isNotNull()), bounds)
     v = F.col(_V)
-    # Which requests' brackets hold this value.
-    hits = F.array(
-        *[
-            F.when(
-                (v >= F.col("__qr")[i]["lo"]) & (v <= F.col("__qr")[i]["hi"]), F.lit(i)
-            )
-            for i in range(len(qs))
-        ]
-    )
-    below = joined.groupBy(*by).agg(
-        F.array(
-            *[F.count_if(v < F.col("__qr")[i]["lo"]) for i in range(len(qs))]
-        ).alias("__qb")
-    )
-    cands = (
-        joined.select(*by, v, F.explode(hits).alias("__qi"))
-        .where(F.col("__qi").isNotNull())
-        .groupBy(*by, "__qi", _V)
+    # Per row and request: one entry 'below the bracket' (value dropped, so all such
+    # rows of a task collapse into one partial count), or one entry with the value
+    # when it lies inside the bracket; rows above the bracket emit nothing.
+    entries = []
+    for i, q in enumerate(qs):
+        r = F.col("__qr")[i]
+        meta = [F.lit(i).alias("i"), F.lit(q).alias("q"), r["pa"].alias("pa"), r["pb"].alias("pb")]
+        entries.append(
+            F.when(v < r["lo"], F.struct(*meta, F.lit(True).alias("below"), F.lit(None).cast("double").alias("v")))
+            .when(v <= r["hi"], F.struct(*meta, F.lit(False).alias("below"), v.alias("v")))
+        )
+    keyed = by + carried + ["__qi", "q", "__pa", "__pb"]
+    counted = (
+        joined.select(*by, *carried, F.explode(F.array(*entries)).alias("__qe"))
+        .where(F.col("__qe").isNotNull())
+        .select(*by, *carried, F.col("__qe.i").alias("__qi"), F.col("__qe.q").alias("q"),
+                F.col("__qe.pa").alias("__pa"), F.col("__qe.pb").alias("__pb"),
+                F.col("__qe.below").alias("__qbelow"), F.col("__qe.v").alias(_V))
+        .groupBy(*keyed, "__qbelow", _V)
         .agg(F.count(F.lit(1)).alias("__qc"))
     )
-    reqs = bounds.select(*by, _N, F.posexplode("__qr").alias("__qi", "__qreq"))
-    reqs = _join_on(by, reqs, below).select(
-        *by,
-        _N,
-        "__qi",
-        F.col("__qreq.q").alias("q"),
-        (F.col("__qreq.pa") - F.col("__qb")[F.col("__qi")]).alias("__la"),
-        (F.col("__qreq.pb") - F.col("__qb")[F.col("__qi")]).alias("__lb"),
-    )
-    keyed = by + ["__qi"]
-    cands = _join_on(keyed, cands, reqs)
-    w = Window.partitionBy(*[F.col(c) for c in keyed]).orderBy(_V).rowsBetween(
+    w = Window.partitionBy(*[F.col(c) for c in by + ["__qi"]]).orderBy(F.desc("__qbelow"), F.asc(_V)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    cum = F.sum("__qc").over(w)
-    cands = cands.withColumn("__qcum", cum)
+    counted = counted.withColumn("__qcum", F.sum("__qc").over(w))
     prev = F.col("__qcum") - F.col("__qc")
-    at_a = (prev <= F.col("__la")) & (F.col("__la") < F.col("__qcum"))
-    at_b = (prev <= F.col("__lb")) & (F.col("__lb") < F.col("__qcum"))
-    picked = cands.groupBy(*keyed).agg(
+    inside = ~F.col("__qbelow")
+    at_a = inside & (prev <= F.col("__pa")) & (F.col("__pa") < F.col("__qcum"))
+    at_b = inside & (prev <= F.col("__pb")) & (F.col("__pb") < F.col("__qcum"))
+    picked = counted.groupBy(*keyed).agg(
         F.max(F.when(at_a, F.col(_V))).alias("__va"),
         F.max(F.when(at_b, F.col(_V))).alias("__vb"),
     )
     # Every (group, request) must find its element; a miss fails the query.
-    picked = _join_on(keyed, reqs.select(*keyed, "q", F.col(_N).alias("n")), picked, how="left")
     missing = F.col("__va").isNull() | F.col("__vb").isNull()
     result = (F.col("__va") + F.col("__vb")) / F.lit(2.0) if rule == MIDPOINT else F.col("__va")
-    picked = picked.select(
+    return picked.select(
         *by,
         "q",
-        "n",
+        F.col("__qrows").alias("rows"),
+        F.col(_N).alias("n"),
         F.when(missing, F.raise_error(F.lit("quantile bracket missed its rank")))
         .otherwise(result)
         .cast("double")
         .alias("value"),
+        *[F.col(f"__qx_{k}").alias(k) for k in extras],
     )
-    # Groups with no values at all produce no row here; callers outer-join as needed.
-    return picked
 
 
 def medians(df: DataFrame, value: str | Column, by: Sequence[str] = (), **kw) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count)."""
+    """Exact median per group (mean of the two middle values for an even count),
+    with the group's row count ``rows`` and value count ``n``."""
     out = order_statistics(df, value, [0.5], by=by, rule=MIDPOINT, **kw)
-    return out.select(*by, "n", F.col("value").alias("median"))
+    return out.select(*by, "rows", "n", F.col("value").alias("median"), *[c for c in out.columns if c not in (*by, "q", "rows", "n", "value")])

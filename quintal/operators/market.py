@@ -29,22 +29,18 @@ from quintal.functions.quantiles import medians
 
 
 def monthly_trend(valid: DataFrame) -> DataFrame:
-    """Valid sales and exact median declared price per transaction month."""
-    counts = valid.groupBy("transaction_month").agg(F.count(F.lit(1)).alias("rows"))
-    med = medians(valid, "declared_value", by=["transaction_month"]).select(
-        "transaction_month", F.col("median").alias("median_value")
-    )
-    return (
-        counts.join(F.broadcast(med), on="transaction_month", how="left")
-        .where(F.col("transaction_month").isNotNull())
-        .select(
-            F.col("transaction_month").cast("int").alias("transaction_month"),
-            month_name(F.col("transaction_month")).alias("month_name"),
-            F.col("rows").cast("long").alias("rows"),
-            F.col("median_value").cast("double").alias("median_value"),
-        )
-        .orderBy("transaction_month")
-    )
+    """Valid sales and exact median declared price per transaction month.
+
+    Valid rows always carry a declared value (a null value gives null flags), so
+    the month's row count comes from the same pass as the median's sketch.
+    """
+    med = medians(valid.where(F.col("transaction_month").isNotNull()), "declared_value", by=["transaction_month"])
+    return med.select(
+        F.col("transaction_month").cast("int").alias("transaction_month"),
+        month_name(F.col("transaction_month")).alias("month_name"),
+        F.col("rows").cast("long").alias("rows"),
+        F.col("median").cast("double").alias("median_value"),
+    ).orderBy("transaction_month")
 
 
 def approx_monthly_median(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -117,24 +117,19 @@ def _column_grid(spark, columns: Sequence[str], qs: Sequence[float] | None = Non
 def numeric_summary(processed: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
     """n, min, exact median, mean and max per column; nulls and NaN ignored."""
     long = _long_values(processed, columns)
-    agg = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("min_value"), F.avg("x").alias("mean_value"), F.max("x").alias("max_value")
-    )
-    med = order_statistics(long, "x", [0.5], by=["column_name"], rule=MIDPOINT).select(
-        "column_name", F.col("value").alias("median_value")
+    v = F.col("__qv")
+    stats = order_statistics(
+        long, "x", [0.5], by=["column_name"], rule=MIDPOINT,
+        extras={"min_value": F.min(v), "mean_value": F.avg(v), "max_value": F.max(v)},
     )
     grid = _column_grid(processed.sparkSession, columns)
-    return (
-        grid.join(agg, "column_name", "left")
-        .join(med, "column_name", "left")
-        .select(
-            "column_name",
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            "min_value",
-            "median_value",
-            "mean_value",
-            "max_value",
-        )
+    return grid.join(F.broadcast(stats), "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "min_value",
+        F.col("value").alias("median_value"),
+        "mean_value",
+        "max_value",
     )
 
 
