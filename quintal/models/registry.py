@@ -56,16 +56,18 @@ def key_digest(key: dict) -> str:
 
 
 def fit_cached(spark: SparkSession, key: dict, pipeline: Pipeline, train: DataFrame, store: str = "fits") -> PipelineModel:
-    """Load the stored fit for ``key`` if its training rows are unchanged, else fit
-    and store it.  Concurrent requests for one key fit once."""
-    digest = key_digest(key)
+    """Load the stored fit of these settings on these training rows, else fit and
+    store it.  The store is addressed by the settings and the rows' fingerprint,
+    so any job asking for the same model on the same rows reuses one fit, and
+    concurrent requests for it fit once."""
+    fp = fingerprint(train)
+    digest = key_digest({"settings": key, "rows": fp})
     with _lock(digest):
-        return _fit_cached(spark, digest, pipeline, train, store)
+        return _fit_cached(spark, digest, fp, pipeline, train, store)
 
 
-def _fit_cached(spark: SparkSession, digest: str, pipeline: Pipeline, train: DataFrame, store: str) -> PipelineModel:
+def _fit_cached(spark: SparkSession, digest: str, fp: dict, pipeline: Pipeline, train: DataFrame, store: str) -> PipelineModel:
     base = work_path(spark, store, digest)
-    fp = fingerprint(train)
     stored = _read_text(spark, posixpath.join(base, "fingerprint"))
     if stored is not None and json.loads(stored) == fp:
         try:

@@ -23,9 +23,18 @@ from quintal.models.metrics import regression_metrics
 from quintal.models.registry import fit_cached
 
 
-def training_frame(rows: DataFrame) -> DataFrame:
-    """Persisted, evenly partitioned copy of the model rows used by every fit."""
-    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+ROWS_PER_PARTITION = 200_000
+
+
+def training_frame(rows: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persisted, evenly partitioned copy of the model rows used by every fit.
+
+    Partitions are sized by row count: tree training runs one job per tree level,
+    so small inputs train fastest in few partitions, and large inputs get as many
+    partitions as their size calls for.
+    """
+    n = rows.count()
+    parts = max(1, -(-n // rows_per_partition))
     return rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -58,10 +67,11 @@ def model_row(name: str, train: DataFrame, scored: DataFrame, label: str = "decl
 
 
 def key_for(name: str, cfg: StudyConfig, include_month: bool, train_role: str, settings=None) -> dict:
+    """Settings that identify a fit.  ``train_role`` only documents the caller:
+    the training rows are identified by their fingerprint in the fit store."""
     return {
         "model": name,
         "include_month": include_month,
-        "train": train_role,
         "rare_min_count": cfg.rare_min_count,
         "study_year": cfg.study_year,
         "settings": asdict(settings) if settings is not None else None,

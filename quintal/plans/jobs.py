@@ -317,8 +317,9 @@ def grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backtest(spark: SparkSession, folder: str) -> DataFrame:
-    rows = training.training_frame(model_dataset(spark, folder))
-    return selection.backtest(rows, CFG)
+    # The split rows carry the same model rows; folds select by date only, so the
+    # November fold trains on exactly the grid's training rows and shares its fits.
+    return selection.backtest(split_rows(spark, folder), CFG)
 
 
 def backtest_ranking(spark: SparkSession, folder: str) -> DataFrame:
