@@ -138,3 +138,10 @@ with {VALID_ROWS_SQL}
 select transaction_month, {MONTH_NAME_SQL} as month_name, count(*) as rows
 from valid group by 1 order by 1
 """
+
+LOCALE_FORMAT_SQL = f"""
+with t as ({MONTHLY_TREND_SQL})
+select transaction_month, translate(format('{{:,d}}', rows), ',.', '.,') as rows_text,
+  'R$ ' || translate(format('{{:,.2f}}', median_value), ',.', '.,') as median_text
+from t
+"""
