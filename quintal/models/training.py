@@ -51,7 +51,9 @@ def fit_many(jobs: list, workers: int | None = None) -> list:
     if not jobs:
         return []
     sc = jobs[0][1].sparkSession.sparkContext
-    n = workers or max(1, min(len(jobs), sc.defaultParallelism))
+    # Small fits are bound by job scheduling, not by cores, so up to two fits per
+    # core overlap well; on a cluster each fit is itself distributed.
+    n = workers or max(1, min(len(jobs), 2 * sc.defaultParallelism))
     with ThreadPoolExecutor(max_workers=n) as pool:
         futures = [pool.submit(fit, p, t, k) for p, t, k in jobs]
         return [f.result() for f in futures]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal import schema as S
+from quintal import config
 from quintal.config import DEFAULT_CONFIG as CFG
 from quintal.models import estimators, evaluation, features, production, selection, training
 from quintal.models import metrics as model_metrics
@@ -327,7 +328,8 @@ def backtest_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, folder: str):
-    return evaluation.holdout_evaluation(spark, split_rows(spark, folder), CFG)
+    path = work_path(spark, "holdout", _folder_key(folder), "december_predictions")
+    return evaluation.holdout_evaluation(spark, split_rows(spark, folder), CFG, predictions_path=path)
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,30 +372,36 @@ def production_rows(spark: SparkSession, folder: str) -> DataFrame:
     return model_dataset(spark, folder)
 
 
+def _publication(folder: str) -> str:
+    return _folder_key(folder)
+
+
 def production_fit(spark: SparkSession, folder: str) -> DataFrame:
     holdout = holdout_evaluation(spark, folder)
-    return production.production_fit(spark, production_rows(spark, folder), holdout, CFG)
+    return production.production_fit(spark, production_rows(spark, folder), holdout, CFG, name=_publication(folder))
 
 
 def _published(spark: SparkSession, folder: str):
     """The saved production model, publishing it first when it is missing or was
     trained on other rows."""
     rows = production_rows(spark, folder)
+    name = _publication(folder)
     try:
-        manifest = production.read_manifest(spark).first()
-        model = production.load_model(spark)
-        n = rows.count()
-        if manifest is None or manifest["training_rows"] != n:
-            raise LookupError("stale")
+        manifest = production.read_manifest(spark, name).first()
+        model = production.load_model(spark, name)
+        if manifest is None or manifest["training_rows"] != rows.count():
+            raise LookupError("the published model was trained on other rows")
+        if dict(manifest["hyperparameters"]) != production.hyperparameters(config.FINAL_BOOSTING):
+            raise LookupError("the published model has other settings")
     except Exception:
         production_fit(spark, folder)
-        model = production.load_model(spark)
+        model = production.load_model(spark, name)
     return model, rows
 
 
 def model_manifest(spark: SparkSession, folder: str) -> DataFrame:
     _published(spark, folder)
-    return production.read_manifest(spark)
+    return production.read_manifest(spark, _publication(folder))
 
 
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +417,7 @@ def estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_gate(spark: SparkSession, folder: str) -> DataFrame:
     _published(spark, folder)
-    return production.production_gate(spark, production_rows(spark, folder), CFG)
+    return production.production_gate(spark, production_rows(spark, folder), CFG, name=_publication(folder))
 
 
 # -- ingestion, processed table, reports and streams --------------------------------------
@@ -471,8 +479,12 @@ def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers are written once per request and per published model: a newly
+    published model starts a new answers table with its own checkpoint."""
     model, rows = _published(spark, folder)
-    base = work_path(spark, "streams", _folder_key(folder), "estimates")
+    m = production.read_manifest(spark, _publication(folder)).first()
+    tag = hashlib.sha1(f"{m['trained_at']}|{m['training_rows']}|{sorted(m['hyperparameters'].items())}".encode()).hexdigest()[:12]
+    base = work_path(spark, "streams", _folder_key(folder), "estimates", tag)
     stream = streams.read_stream(spark, folder, "price_requests", S.PRICE_REQUESTS_SCHEMA)
     return streams.stream_estimate_requests(
         spark, stream, model, valid(spark, folder).select("pattern_code"), rows.select("postal_prefix"),
