@@ -42,6 +42,10 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
+# Version of the stored pipelines; raise it when a stage changes what it computes,
+# so fits stored by an older version are not reused.
+FIT_FORMAT = 2
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -61,7 +65,7 @@ def fit_cached(spark: SparkSession, key: dict, pipeline: Pipeline, train: DataFr
     so any job asking for the same model on the same rows reuses one fit, and
     concurrent requests for it fit once."""
     fp = fingerprint(train)
-    digest = key_digest({"settings": key, "rows": fp})
+    digest = key_digest({"format": FIT_FORMAT, "settings": key, "rows": fp})
     with _lock(digest):
         return _fit_cached(spark, digest, fp, pipeline, train, store)
 
