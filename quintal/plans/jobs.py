@@ -210,12 +210,22 @@ def feature_gate(spark: SparkSession, folder: str) -> DataFrame:
     return gates.feature_gate(cleaning.with_transaction_month(processed(spark, folder)), CFG)
 
 
-def model_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def model_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The model columns of the usable rows (building block of the model jobs)."""
     return splits.model_dataset(processed(spark, folder), CFG)
 
 
+def model_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows, after writing the feature gate and the excluded-row counts."""
+    base = work_path(spark, "model_dataset", _folder_key(folder))
+    rows = processed(spark, folder)
+    tables.write_table(gates.feature_gate(cleaning.with_transaction_month(rows), CFG), posixpath.join(base, "feature_gate"))
+    tables.write_table(splits.excluded_rows(rows, CFG), posixpath.join(base, "excluded_rows"))
+    return model_rows(spark, folder)
+
+
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
-    return splits.temporal_split(model_dataset(spark, folder), CFG)
+    return splits.temporal_split(model_rows(spark, folder), CFG)
 
 
 def split_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,15 +233,20 @@ def split_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def selection_split(spark: SparkSession, folder: str) -> DataFrame:
-    return splits.selection_split(processed(spark, folder), CFG)
+    """Train and validation rows (December excluded at the read), after writing
+    the split gate of the two parts."""
+    rows = splits.selection_split(processed(spark, folder), CFG)
+    report = gates.split_gate(rows, CFG, splits=("train", "validation"))
+    tables.write_table(report, work_path(spark, "selection_split", _folder_key(folder), "split_gate"))
+    return rows
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
-    return splits.expanding_folds(model_dataset(spark, folder), CFG)
+    return splits.expanding_folds(model_rows(spark, folder), CFG)
 
 
 def period_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.period_distribution(model_dataset(spark, folder))
+    return profiling.period_distribution(model_rows(spark, folder))
 
 
 # -- features and models ------------------------------------------------------------
@@ -369,7 +384,7 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def production_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable sale of the study year (anomalies excluded)."""
-    return model_dataset(spark, folder)
+    return model_rows(spark, folder)
 
 
 def _publication(folder: str) -> str:
