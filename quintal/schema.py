@@ -1,4 +1,4 @@
-"""Column contracts of the filing tables.
+"""Column definitions of the filing tables.
 
 A monthly sheet carries the 28 official columns, in this order.  Ingestion renames
 them once to English snake case and declares their types; nothing is inferred.
