@@ -12,6 +12,7 @@ import hashlib
 import json
 import posixpath
 import threading
+from collections import OrderedDict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 # so fits stored by an older version are not reused.
 FIT_FORMAT = 2
 
+# Fitted models already loaded in this process, by store digest (most recent last).
+_LOADED: "OrderedDict[str, PipelineModel]" = OrderedDict()
+_LOADED_LIMIT = 64
+
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
 
@@ -67,7 +72,14 @@ def fit_cached(spark: SparkSession, key: dict, pipeline: Pipeline, train: DataFr
     fp = fingerprint(train)
     digest = key_digest({"format": FIT_FORMAT, "settings": key, "rows": fp})
     with _lock(digest):
-        return _fit_cached(spark, digest, fp, pipeline, train, store)
+        if digest in _LOADED:
+            _LOADED.move_to_end(digest)
+            return _LOADED[digest]
+        model = _fit_cached(spark, digest, fp, pipeline, train, store)
+        _LOADED[digest] = model
+        while len(_LOADED) > _LOADED_LIMIT:
+            _LOADED.popitem(last=False)
+        return model
 
 
 def _fit_cached(spark: SparkSession, digest: str, fp: dict, pipeline: Pipeline, train: DataFrame, store: str) -> PipelineModel:
