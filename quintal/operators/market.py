@@ -129,16 +129,15 @@ def slice_kpis(valid: DataFrame, sl: MarketSlice, cfg: StudyConfig = DEFAULT_CON
         ).alias("kv")
     ).select("kv.m", "kv.x")
     med = medians(long, "x", by=["m"])
+    # Every slice row emits one 'value' entry, so that group's row count is the
+    # slice size: the medians' first pass also counts the slice.
     wide = med.groupBy().agg(
+        F.max(F.when(F.col("m") == "value", F.col("rows"))).alias("rows"),
         F.max(F.when(F.col("m") == "value", F.col("median"))).alias("median_value"),
         F.max(F.when(F.col("m") == "area", F.col("median"))).alias("median_area"),
         F.max(F.when(F.col("m") == "unit", F.col("median"))).alias("median_value_per_m2"),
     )
-    counts = combine_rows(
-        valid.agg(F.count(F.lit(1)).alias("total")),
-        part.agg(F.count(F.lit(1)).alias("rows")),
-        wide,
-    )
+    counts = combine_rows(valid.agg(F.count(F.lit(1)).alias("total")), wide)
     return (
         counts
         .where(F.col("rows") > 0)
