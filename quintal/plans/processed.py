@@ -66,7 +66,7 @@ def refresh_processed(spark: SparkSession, interim: DataFrame, table_path: str,
     sheets; returns the periods that were rewritten (empty on a rerun).
 
     A touched period is replaced by dynamic partition overwrite; a period left
-    with no rows at all keeps its old folder (Spark writes no empty partition).
+    with no rows at all is replaced by an empty file set.
     """
     p = _paths(table_path)
     old = spark.read.parquet(p["sheets"])
@@ -92,6 +92,13 @@ def refresh_processed(spark: SparkSession, interim: DataFrame, table_path: str,
         part = new_rows.where(F.col(PERIOD).isin(periods))
         (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
          .partitionBy(PERIOD).parquet(p["table"]))
+        # A touched period with no rows left gets an empty file set in its own
+        # folder (dynamic overwrite writes nothing for a period without rows).
+        kept = {r[PERIOD] for r in part.select(PERIOD).distinct().collect()}
+        empty = spark.createDataFrame([], cleaning.processed_rows(interim, cfg).schema)
+        for period in periods:
+            if period not in kept:
+                empty.write.mode("overwrite").parquet(posixpath.join(p["table"], f"{PERIOD}={period}"))
         # The old fingerprints were consumed by the collect above, so the sheet
         # table can be replaced in place.
         write_table(new, p["sheets"])

@@ -37,3 +37,12 @@ def test_refresh_touches_only_changed_periods(spark, tmp_path):
     more = new + [("ABR-2025", 4, 1, dt.date(2025, 4, 2), 800000.0)]
     assert [r[0] for r in processed_table.refresh_processed(spark, _rows(spark, more), table).collect()] == [202504]
     assert _multiset(processed_table.read_processed(spark, table)) == _multiset(cleaning.processed_rows(_rows(spark, more)))
+
+
+def test_refresh_empties_a_period_whose_sheet_disappears(spark, tmp_path):
+    table = str(tmp_path / "processed")
+    rows = [("JAN-2025", 1, 1, dt.date(2025, 1, 3), 500000.0), ("MAR-2025", 3, 1, dt.date(2025, 3, 2), 700000.0)]
+    processed_table.build_processed(spark, _rows(spark, rows), table)
+    interim = _rows(spark, rows[:1])
+    assert [r[0] for r in processed_table.refresh_processed(spark, interim, table).collect()] == [202503]
+    assert _multiset(processed_table.read_processed(spark, table)) == _multiset(cleaning.processed_rows(interim))
