@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quintal import schema as S
 from quintal.config import DEFAULT_CONFIG, StudyConfig
-from quintal.functions.frames import attach_row
 from quintal.operators import cleaning
 from quintal.sources.tables import date_range
 

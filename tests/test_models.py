@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 

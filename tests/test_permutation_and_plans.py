@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from conftest import interim_frame, sale
 from quintal.models.evaluation import RAW_FEATURES, permuted_rows
