@@ -36,6 +36,7 @@ from quintal.llm.word_ids import default_tokenizer, word_ids
 
 END_ID = 1
 KEYS_PER_BUCKET = 50_000
+_STRETCH = 1 << 24  # ids that one task reads
 _SLOT = np.dtype([("print", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("length", "<u8"), ("start", "<u8")])
 
 
@@ -157,7 +158,9 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame, key: str =
 
     places = wanted.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
         look_up, f"key {kind}, copy long, shard long, offset long, length long, start long")
-    shards = spark.read.parquet(posixpath.join(folder, "shards")).select(F.col("shard").cast("long"), "name", "width")
+    shards = spark.read.parquet(posixpath.join(folder, "shards"))
+    stretches = shards.agg(F.ceil(F.sum("tokens") / _STRETCH)).first()[0] or 1
+    shards = shards.select(F.col("shard").cast("long"), "name", "width")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
@@ -174,10 +177,10 @@ def read_documents(spark: SparkSession, folder: str, keys: DataFrame, key: str =
                 [batch.column(0), batch.column(1), batch.column(2), batch.column(3), pa.array(sums, pa.int64())],
                 ["key", "copy", "start", "n_tokens", "ids_crc32"])
 
-    # Equal stretches of a shard go to one task, which then reads forward.
-    stretch = F.floor(F.col("offset") / F.lit(1 << 22))
+    # A stretch of a shard goes to one task, which then reads forward.
+    stretch = F.floor(F.col("offset") / _STRETCH)
     located = (
-        places.join(shards, "shard").repartition("name", stretch).sortWithinPartitions("name", "offset")
+        places.join(shards, "shard").repartition(stretches, "name", stretch).sortWithinPartitions("name", "offset")
         .select("key", "copy", "start", F.col("length").alias("n_tokens"), "name", "width", "offset", "length")
     )
     return located.mapInArrow(read, f"key {kind}, copy long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)

@@ -193,7 +193,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), kinds)], list(out))
 
     found = archives.select("archive").repartition("archive").mapInArrow(places, "archive string, part long, offset long, length long")
-    return found.repartition("archive", "part").sortWithinPartitions("archive", "offset").mapInArrow(
+    # The places are small and the records behind them aren't, so their number sets the number of tasks.
+    parts = archives.agg(F.ceil(F.sum("records") / (4 * _RECORDS_PER_READ))).first()[0] or 1
+    return found.repartition(parts, "archive", "part").sortWithinPartitions("archive", "offset").mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, html string")
 
 
