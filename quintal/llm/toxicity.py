@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -199,7 +200,7 @@ def fit(contents: list[str], y: np.ndarray, share: float, restore: Deobfuscator,
     if len(set(y.tolist())) < 2:
         model.weights[0] = log_odds_shift(np.array([0.5]), share)
         return model
-    stretches = [restore.stretches(text) for text in contents]
+    stretches = [[*map(sys.intern, restore.stretches(text))] for text in contents]  # equal strings share memory
     fold = np.arange(len(y)) % folds
     parts = [[[Counter(), Counter()] for _ in (0, 1)] for _ in range(folds)]
     for k, found in enumerate(stretches):
@@ -226,6 +227,7 @@ def fit(contents: list[str], y: np.ndarray, share: float, restore: Deobfuscator,
         part = ToxicityModel(restore, leanings(k))
         for i in np.flatnonzero(fold == k).tolist():
             x[i] = part.evidence(stretches[i])
+        part.known.clear()
     model.leaning = leanings(-1)
     model.__post_init__()
     model.centre, model.scale = x.mean(0), x.std(0) + 1e-6
