@@ -23,6 +23,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -115,12 +116,12 @@ class TextDecoder:
         self.pieces, self.separator = pieces, separator
         self.bytes, self.begun = codecs.getincrementaldecoder("utf-8")("replace"), False
 
-    def feed(self, token: int) -> str:
-        piece = self.pieces.get(token)
-        if piece is None:  # the library skips ids that it doesn't know
-            return ""
-        piece, self.begun = (self.separator if self.begun else b"") + piece, True
-        return self.bytes.decode(piece)
+    def feed(self, *tokens: int) -> str:
+        """The text that the next tokens complete; ids that aren't in the vocabulary are skipped."""
+        found = [self.pieces[token] for token in tokens if token in self.pieces]
+        lead = self.separator if self.begun and found else b""
+        self.begun = self.begun or bool(found)
+        return self.bytes.decode(lead + self.separator.join(found))
 
     def close(self) -> str:
         return self.bytes.decode(b"", True)
@@ -129,7 +130,7 @@ class TextDecoder:
 class Codec:
     """Encoder and decoder for one tokenizer definition; remembers the words it has met."""
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         with open(path, encoding="utf-8") as file:
             made = json.load(file)
         model, self.letters = made["model"], byte_alphabet()
@@ -169,8 +170,12 @@ class Codec:
             yield self.special[part]
             return
         spelled = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
-        stream = Transducer(self.table, self.lookahead)
-        for token in (*stream.feed(spelled), *stream.close()):
+        if len(spelled) <= self.lookahead:  # nothing to give out before the end
+            tokens = self.table.merge([*spelled[:-1], spelled[-1] + self.table.suffix])
+        else:
+            stream = Transducer(self.table, self.lookahead)
+            tokens = chain(stream.feed(spelled), stream.close())
+        for token in tokens:
             yield self.vocabulary[token]
 
     def encode(self, text: str) -> Iterator[int]:
@@ -180,7 +185,7 @@ class Codec:
 
     def decode(self, ids: Iterable[int]) -> str:
         decoder = TextDecoder(self.pieces, self.separator)
-        return "".join(map(decoder.feed, ids)) + decoder.close()
+        return decoder.feed(*ids) + decoder.close()
 
     def _remember(self, known: dict, text: str, made: tuple) -> tuple:
         if len(known) >= self.most_words:
