@@ -252,7 +252,11 @@ def period_distribution(spark: SparkSession, folder: str) -> DataFrame:
 # -- features and models ------------------------------------------------------------
 
 def split_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Temporal split rows, persisted and evenly partitioned for training."""
+    """Temporal split rows, persisted and evenly partitioned for training.
+
+    Rows kept from an earlier job are dropped first, so replaced input files are seen.
+    """
+    spark.catalog.refreshByPath(tables.table_path(folder, "transfers"))
     return training.training_frame(temporal_split(spark, folder))
 
 

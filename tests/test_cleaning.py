@@ -70,17 +70,16 @@ def test_scope_is_exact_about_text_and_strict_about_share(spark):
     assert kept == [1, 5]
 
 
-def test_valid_records_fixture_months(spark):
+def test_valid_records_have_months_and_no_flags(spark):
     rows = [
-        sale(transaction_date=dt.date(2025, 1, 10), built_area=50.0, declared_value=250000.0),
-        sale(transaction_date=dt.date(2025, 2, 15), built_area=80.0, declared_value=300000.0),
-        sale(transaction_date=dt.date(2025, 2, 20), built_area=100.0, declared_value=450000.0),
-        sale(transaction_date=dt.date(2025, 3, 5), built_area=120.0, declared_value=750000.0),
-        sale(transaction_date=dt.date(2025, 4, 12), built_area=150.0, declared_value=1500.0),
-        sale(transaction_date=dt.date(2025, 5, 8), built_area=200.0, declared_value=6000000.0, reference_value_prop=9e9),
+        sale(transaction_date=dt.date(2025, 6, 3), built_area=41.0, declared_value=333000.0),
+        sale(transaction_date=dt.date(2025, 9, 27), built_area=66.6, declared_value=720500.0),
+        sale(transaction_date=dt.date(2025, 12, 31), built_area=97.0, declared_value=2150.0),
+        sale(transaction_date=dt.date(2025, 11, 1), built_area=260.0, declared_value=1990000.0, reference_value_prop=8e10),
+        sale(transaction_date=dt.date(2025, 9, 1), built_area=73.0, declared_value=510000.0),
     ]
     got = sorted((r["source_row"], r["transaction_month"]) for r in cleaning.valid_records(_processed(spark, rows)).collect())
-    assert got == [(1, 1), (2, 2), (3, 2), (4, 3)]
+    assert got == [(1, 6), (2, 9), (5, 9)]
 
 
 def test_processed_gate_enforce_names_every_failed_rule(spark):

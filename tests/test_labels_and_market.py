@@ -51,12 +51,13 @@ def test_band_boundaries_in_both_closures(spark):
 
 @pytest.fixture()
 def slice_rows(spark):
-    rows = [
-        (1, 50.0, 250000.0, 1, 21, "0301"),
-        (2, 80.0, 300000.0, 2, 22, "0430"),
-        (3, 100.0, 750000.0, 2, 23, "0453"),
-        (4, 120.0, 900000.0, 3, 23, "0453"),
-        (5, 150.0, 2500000.0, 4, 24, "0501"),
+    rows = [  # made up for the tests
+        (11, 34.5, 189000.0, 5, 25, "0216"),
+        (12, 61.0, 505000.0, 6, 13, "0302"),
+        (13, 61.0, 612500.0, 6, 13, "0417"),
+        (14, 77.25, 1340000.0, 9, 13, "0417"),
+        (15, 212.0, 5900000.0, 11, 45, "0566"),
+        (16, 300.0, 420000.0, 11, 25, "0216"),
     ]
     return spark.createDataFrame(rows, "id long, built_area double, declared_value double, transaction_month int, pattern_code long, postal_prefix string")
 
@@ -64,13 +65,13 @@ def slice_rows(spark):
 @pytest.mark.parametrize(
     "sl, ids",
     [
-        (market.MarketSlice(50, 150), [1, 2, 3, 4, 5]),
-        (market.MarketSlice(80, 120), [2, 3, 4]),
-        (market.MarketSlice(months=(2,), patterns=(23,), prefixes=("0453",), band="R$ 500 mil–1 mi"), [3]),
-        (market.MarketSlice(band="Até R$ 300 mil"), [1, 2]),
+        (market.MarketSlice(61, 212), [12, 13, 14, 15]),
+        (market.MarketSlice(62, 100), [14]),
+        (market.MarketSlice(months=(6,), patterns=(13,), prefixes=("0417",), band="R$ 500 mil–1 mi"), [13]),
+        (market.MarketSlice(band="Acima de R$ 5 mi"), [15]),
     ],
 )
-def test_slice_filter_fixture(slice_rows, sl, ids):
+def test_slice_filter_selects(slice_rows, sl, ids):
     assert sorted(r["id"] for r in market.slice_filter(slice_rows, sl).collect()) == ids
 
 
@@ -78,14 +79,14 @@ def test_slice_filter_rejects_bad_arguments(slice_rows):
     with pytest.raises(ValueError):
         market.slice_filter(slice_rows, market.MarketSlice(band="cheap"))
     with pytest.raises(ValueError):
-        market.slice_filter(slice_rows, market.MarketSlice(200, 100))
+        market.slice_filter(slice_rows, market.MarketSlice(90, 30))
 
 
 def test_empty_slice_has_no_kpi_row(spark, slice_rows):
     rows = slice_rows.withColumn("value_per_m2", F.col("declared_value") / F.col("built_area"))
     assert market.slice_kpis(rows, market.MarketSlice(1000, 2000)).count() == 0
-    k = market.slice_kpis(rows, market.MarketSlice(80, 120)).first()
-    assert k["rows"] == 3 and k["median_value"] == 750000.0 and k["share_pct"] == 60.0
+    k = market.slice_kpis(rows, market.MarketSlice(60, 80)).first()
+    assert k["rows"] == 3 and k["median_value"] == 612500.0 and k["share_pct"] == 50.0
 
 
 def test_filter_domains_exact_bounds(spark):
