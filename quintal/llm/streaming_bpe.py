@@ -155,6 +155,10 @@ class Codec:
 
     def _parts(self, word: str) -> Iterator[str]:
         """The stretches of a word that are merged on their own, special tokens among them."""
+        if word.isascii() and word.isprintable() and word[:-1].isalpha():  # letters, and at most one mark behind them
+            word = word.lower()
+            yield from (word,) if word.isalpha() else (word[:-1], word[-1])
+            return
         begin = 0
         for match in [*self.named.finditer(word), None] if "<" in word else [None]:
             plain = word[begin:match.start() if match else len(word)]
