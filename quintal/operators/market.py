@@ -43,6 +43,20 @@ def monthly_trend(valid: DataFrame) -> DataFrame:
     ).orderBy("transaction_month")
 
 
+def price_by_location_month(valid: DataFrame) -> DataFrame:
+    """Valid sales and exact median price per square metre for each postal prefix and month.
+
+    A zero area gives an infinite price, which counts as the largest; undefined prices
+    are left out of the median, and a group with no other price has none.
+    """
+    keys = ["postal_prefix", "transaction_month"]
+    placed = valid.where(F.col("postal_prefix").isNotNull()).withColumn("value_per_m2", F.expr("if(isnan(value_per_m2), null, value_per_m2)"))
+    med = medians(placed.where(F.col("value_per_m2").isNotNull()), "value_per_m2", by=keys).select(*keys, "median")
+    return placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).join(med, keys, "left").select(
+        "postal_prefix", F.col("transaction_month").cast("int").alias("transaction_month"), "rows",
+        F.col("median").cast("double").alias("median_value_per_m2"))
+
+
 def approx_monthly_median(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Monthly counts with a one-pass sketch median (rank error <= rows / accuracy).
 

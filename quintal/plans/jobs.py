@@ -74,6 +74,10 @@ def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return market.monthly_trend(valid(spark, folder))
 
 
+def price_by_location_month(spark: SparkSession, folder: str) -> DataFrame:
+    return market.price_by_location_month(valid(spark, folder))
+
+
 def approx_monthly_median(spark: SparkSession, folder: str) -> DataFrame:
     return market.approx_monthly_median(valid(spark, folder))
 
