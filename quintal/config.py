@@ -36,11 +36,10 @@ PATTERN_GRADES = ("Padrão A", "Padrão B", "Padrão C", "Padrão D", "Padrão E
 
 @dataclass(frozen=True)
 class GradientBoostingSettings:
-    """Hyperparameters of the boosted-tree regressor, in the project's own terms.
+    """Hyperparameters of the boosted-tree regressor.
 
-    ``learning_rate`` is the shrinkage per tree and ``l2_leaf_penalty`` the ridge
-    penalty on leaf values.  MLlib has no leaf penalty, so it is recorded in the
-    manifest but only approximated by ``min_rows_per_leaf`` (see models.estimators).
+    ``learning_rate`` is the shrinkage per tree, ``l2_leaf_penalty`` the ridge
+    penalty on leaf values; rows and features are sampled once per tree.
     """
 
     max_depth: int = 6

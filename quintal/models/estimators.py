@@ -1,13 +1,8 @@
 """Regressors of the project, as MLlib estimators inside one Pipeline each.
 
 Every model pipeline is: rare-category indexer, one-hot encoder, (scaler),
-assembler, regressor, all fitted on training rows only.
-
-Boosting is MLlib's ``GBTRegressor``, an approximation of the project's
-squared-error boosting: MLlib fits each tree to twice the residual, so the step
-is half the learning rate; it has no L2 leaf penalty; and it samples features per
-node rather than per tree.  The protocol (data, splits, encoders, sizes, seeds) is
-the same; the fitted trees are not.
+assembler, regressor, all fitted on training rows only.  Boosted trees take the
+category indices directly.
 """
 
 from __future__ import annotations
@@ -16,14 +11,15 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.config import DEFAULT_CONFIG, GradientBoostingSettings, StudyConfig
 from quintal.functions.quantiles import medians
-from quintal.models.features import feature_stages
+from quintal.models.boosting import BoostedTrees
+from quintal.models.features import INDEX_SUFFIX, RareCategoryIndexer, feature_stages
 
 
 class MedianRegressor(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -86,15 +82,10 @@ def random_forest_pipeline(cfg: StudyConfig = DEFAULT_CONFIG, include_month: boo
     return Pipeline(stages=_features(cfg, include_month) + [reg])
 
 
-def boosting_regressor(settings: GradientBoostingSettings, label: str) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="features", labelCol=label, lossType="squared",
-        maxIter=settings.n_trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate / 2.0,
-        subsamplingRate=settings.row_sampling, featureSubsetStrategy=str(settings.feature_sampling),
-        seed=settings.seed, maxBins=settings.max_bins, minInstancesPerNode=1, cacheNodeIds=True,
-        checkpointInterval=10,
-    )
-
-
 def boosting_pipeline(settings: GradientBoostingSettings, cfg: StudyConfig = DEFAULT_CONFIG, include_month: bool = False) -> Pipeline:
-    return Pipeline(stages=_features(cfg, include_month) + [boosting_regressor(settings, cfg.target)])
+    """The trees split on category indices, which gives the same splits as their indicators."""
+    indexer = RareCategoryIndexer(inputCols=list(cfg.categorical_features), minCount=cfg.rare_min_count,
+                                  outputCols=[c + INDEX_SUFFIX for c in cfg.categorical_features])
+    trees = BoostedTrees(inputCols=indexer.getOutputCols(), numericCols=list(cfg.numeric(include_month)),
+                         labelCol=cfg.target, settings=settings)
+    return Pipeline(stages=[indexer, trees])
