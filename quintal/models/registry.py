@@ -14,6 +14,7 @@ import posixpath
 import threading
 from collections import OrderedDict
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def fingerprint(df: DataFrame) -> dict:
 def _read_text(spark: SparkSession, path: str) -> str | None:
     try:
         rows = spark.read.text(path).collect()
-    except Exception:
+    except AnalysisException:  # nothing is stored there
         return None
     return "\n".join(r["value"] for r in rows)
 

@@ -18,7 +18,7 @@ from quintal.models import metrics as model_metrics
 from quintal.operators import cleaning, gates, market, profiling, requests, splits
 from quintal.plans import processed as processed_table
 from quintal.plans import reports
-from quintal.session import work_path
+from quintal.session import fresh_path, work_path
 from quintal.sources import tables, workbooks
 from quintal.streaming import jobs as streams
 
@@ -351,7 +351,7 @@ def backtest_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, folder: str):
-    path = work_path(spark, "holdout", _folder_key(folder), "december_predictions")
+    path = fresh_path(spark, "holdout", _folder_key(folder), "december_predictions")
     return evaluation.holdout_evaluation(spark, split_rows(spark, folder), CFG, predictions_path=path)
 
 
@@ -409,17 +409,9 @@ def _published(spark: SparkSession, folder: str):
     trained on other rows."""
     rows = production_rows(spark, folder)
     name = _publication(folder)
-    try:
-        manifest = production.read_manifest(spark, name).first()
-        model = production.load_model(spark, name)
-        if manifest is None or manifest["training_rows"] != rows.count():
-            raise LookupError("the published model was trained on other rows")
-        if dict(manifest["hyperparameters"]) != production.hyperparameters(config.FINAL_BOOSTING):
-            raise LookupError("the published model has other settings")
-    except Exception:
+    if not production.is_current(spark, rows, name):
         production_fit(spark, folder)
-        model = production.load_model(spark, name)
-    return model, rows
+    return production.load_model(spark, name), rows
 
 
 def model_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,7 +447,7 @@ def sheet_conformance(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_interim(spark: SparkSession, folder: str) -> DataFrame:
     """Write the interim table (and quarantine), gate it, return it from storage."""
-    base = work_path(spark, "interim", _folder_key(folder))
+    base = fresh_path(spark, "interim", _folder_key(folder))
     out = workbooks.ingest_interim(
         spark, tables.read_transfers(spark, folder), tables.read_sheet_headers(spark, folder),
         posixpath.join(base, "rows"), posixpath.join(base, "quarantine"), CFG,
@@ -466,7 +458,7 @@ def ingest_interim(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_processed(spark: SparkSession, folder: str) -> DataFrame:
     """Processed table built from the filing rows, written and read back."""
-    base = work_path(spark, "processed", _folder_key(folder))
+    base = fresh_path(spark, "processed", _folder_key(folder))
     processed_table.build_processed(spark, interim(spark, folder), base, CFG, enforce=False)
     return processed_table.read_processed(spark, base)
 

@@ -9,6 +9,7 @@ the setting is missing it raises, and callers (tests, local runs) set it first.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +56,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for a job's tables, models or stream state."""
     root = checkpoint_root(spark)
     return posixpath.join(root.rstrip("/"), "quintal", *parts)
+
+
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """A new path for each run, so a later run leaves the files of earlier results alone."""
+    return work_path(spark, *parts, uuid.uuid4().hex)
