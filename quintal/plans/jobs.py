@@ -445,6 +445,12 @@ def sheet_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.sheet_conformance(tables.read_sheet_headers(spark, folder), CFG)
 
 
+def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings read straight from the delivered workbooks."""
+    delivered = spark.read.parquet(tables.table_path(folder, "workbooks"))
+    return workbooks.workbook_filings(spark, delivered, fresh_path(spark, "workbooks", _folder_key(folder)), CFG)
+
+
 def ingest_interim(spark: SparkSession, folder: str) -> DataFrame:
     """Write the interim table (and quarantine), gate it, return it from storage."""
     base = fresh_path(spark, "interim", _folder_key(folder))

@@ -3,8 +3,8 @@
 An .xlsx file is a zip of XML parts.  This helper reads the sheet list, the shared
 strings and each sheet's rows with ``iterparse`` (streaming, so a large sheet is
 never held whole), and yields every row as a list of cell texts: shared, inline
-and formula strings as text, numbers and booleans as their stored text, and
-empty cells as None.  Typing is left to Spark, column by column.
+and formula strings as text, whole numbers as digits, other numbers and
+booleans as their stored text, and empty cells as None.  Typing is left to Spark, column by column.
 """
 
 from __future__ import annotations
@@ -82,6 +82,8 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
                     value = _text(c)
                 else:
                     value = v.text if v is not None else None
+                    if value and kind in (None, "n") and float(value).is_integer():
+                        value = str(int(float(value)))
                 cells[idx] = value
             width = max(cells) + 1 if cells else 0
             yield int(elem.get("r") or 0), [cells.get(i) for i in range(width)]

@@ -108,3 +108,26 @@ def test_ingest_workbooks_quarantines_bad_sheets(spark, tmp_path):
     assert out.count() == 2 and {r["source_sheet"] for r in out.collect()} == {"JAN-2025"}
     q = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert len(q) == 1 and q[0]["source_sheet"] == "FEV-2025" and "Bairro" in q[0]["reason"]
+
+
+def test_workbook_filings_reject_whole_workbooks_and_single_sheets(spark, tmp_path):
+    header = list(S.OFFICIAL_HEADER)
+    values = [None] * len(header)
+    values[header.index("Natureza de Transação")] = "1.Compra e venda"
+    values[0] = 123.0  # a number in a text column
+    year = {f"{m}-2025": [header, values, [None] * len(header)] for m in
+            ("JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV")}
+    swapped = [header[1], header[0], *header[2:]]
+    write_xlsx(tmp_path / "good.xlsx", {**year, "DEZ-2025": [swapped, values]})
+    write_xlsx(tmp_path / "short.xlsx", year)
+    files = [(n, bytearray((tmp_path / n).read_bytes())) for n in ("good.xlsx", "short.xlsx")]
+    delivered = spark.createDataFrame([*files, ("broken.xlsx", bytearray(b"no workbook")), ("cut.xlsx", files[0][1][:900])],
+                                      "source_file string, content binary")
+    rows = workbooks.workbook_filings(spark, delivered, str(tmp_path / "out")).collect()
+    assert {r["source_file"] for r in rows} == {"good.xlsx"} and len(rows) == 11
+    assert {(r["source_row"], r["cadastre_id"]) for r in rows} == {(1, "123")}
+    rejected = {(r["source_file"], r["source_sheet"]): r["reason"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()}
+    assert rejected == {
+        ("good.xlsx", "DEZ-2025"): "columns out of order", ("short.xlsx", None): "monthly sheet missing",
+        ("broken.xlsx", None): "unreadable workbook", ("cut.xlsx", None): "unreadable workbook",
+    }
