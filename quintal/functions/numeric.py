@@ -17,7 +17,7 @@ def ieee_divide(numerator: Column, denominator: Column) -> Column:
     num = numerator.cast("double")
     den = denominator.cast("double")
     zero_div = (
-        F.when(num > 0, F.lit(INF))
+        F.when((num > 0) & ~F.isnan(num), F.lit(INF))  # NaN sorts above every number
         .when(num < 0, F.lit(-INF))
         .otherwise(F.lit(float("nan")))
     )

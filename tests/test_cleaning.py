@@ -91,3 +91,11 @@ def test_processed_gate_enforce_names_every_failed_rule(spark):
     text = str(err.value)
     for rule in ("area_positive", "completion_not_future", "age_non_negative"):
         assert rule in text
+
+
+def test_dividing_nan_by_zero_gives_nan(spark):
+    from quintal.functions.numeric import ieee_divide
+
+    df = spark.createDataFrame([(float("nan"), 0.0), (2.0, 0.0), (-2.0, 0.0)], "a double, b double")
+    got = [r[0] for r in df.select(ieee_divide(df["a"], df["b"])).collect()]
+    assert got[0] != got[0] and got[1:] == [float("inf"), float("-inf")]
