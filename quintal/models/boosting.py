@@ -134,12 +134,12 @@ def ensemble_values(rows: np.ndarray, slots: Slots, base: float, splits: np.ndar
     return out
 
 
-class _BoostingParams(HasInputCols, HasLabelCol, HasPredictionCol):
+class TreeParams(HasInputCols, HasLabelCol, HasPredictionCol):
     numericCols = Param(Params._dummy(), "numericCols", "number columns; inputCols holds category indices",
                         TypeConverters.toListString)
 
 
-class BoostedTrees(Estimator, _BoostingParams):
+class BoostedTrees(Estimator, TreeParams):
     """``inputCols`` are category indices with nominal metadata, as ``RareCategoryIndexer`` makes them."""
 
     @keyword_only
@@ -179,7 +179,7 @@ class BoostedTrees(Estimator, _BoostingParams):
         return model._set(inputCols=categories, numericCols=numbers, predictionCol=self.getPredictionCol())
 
 
-class BoostedTreesModel(Model, _BoostingParams, MLWritable, MLReadable):
+class BoostedTreesModel(Model, TreeParams, MLWritable, MLReadable):
     def __init__(self, slots: Slots | None = None, ensembles: list | None = None, trees: int = 0):
         super().__init__()
         self._setDefault(predictionCol="prediction")

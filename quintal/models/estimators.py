@@ -11,7 +11,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from quintal.config import DEFAULT_CONFIG, GradientBoostingSettings, StudyConfig
 from quintal.functions.quantiles import medians
 from quintal.models.boosting import BoostedTrees
 from quintal.models.features import INDEX_SUFFIX, RareCategoryIndexer, feature_stages
+from quintal.models.forest import DeepForest
 
 
 class MedianRegressor(Estimator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -62,30 +63,34 @@ def median_pipeline(cfg: StudyConfig = DEFAULT_CONFIG) -> Pipeline:
 
 
 def linear_pipeline(cfg: StudyConfig = DEFAULT_CONFIG, include_month: bool = True) -> Pipeline:
-    """Least squares with intercept and no penalty on scaled numerics and indicators."""
+    """Least squares with intercept and no penalty on scaled numerics and indicators.
+
+    The solver is left to MLlib: the normal equations take at most 4,096 features.
+    """
     reg = LinearRegression(
         featuresCol="features", labelCol=cfg.target, regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, standardization=False, solver="normal", maxIter=1000, tol=1e-12,
+        fitIntercept=True, standardization=False, solver="auto", maxIter=1000, tol=1e-12,
     )
     return Pipeline(stages=_features(cfg, include_month, scale=True) + [reg])
 
 
+def _indexer(cfg: StudyConfig) -> RareCategoryIndexer:
+    """Trees split on category indices, which gives the same splits as their indicators."""
+    return RareCategoryIndexer(inputCols=list(cfg.categorical_features), minCount=cfg.rare_min_count,
+                               outputCols=[c + INDEX_SUFFIX for c in cfg.categorical_features])
+
+
 def random_forest_pipeline(cfg: StudyConfig = DEFAULT_CONFIG, include_month: bool = True, n_trees: int = 200,
-                           min_rows_per_leaf: int = 2, max_depth: int = 30, seed: int = 42) -> Pipeline:
-    """Forest of deep trees; every feature is considered at each split.  MLlib caps
-    depth at 30, which stands in for unlimited depth."""
-    reg = RandomForestRegressor(
-        featuresCol="features", labelCol=cfg.target, numTrees=n_trees, maxDepth=max_depth,
-        minInstancesPerNode=min_rows_per_leaf, featureSubsetStrategy="all", subsamplingRate=1.0,
-        bootstrap=True, seed=seed, maxBins=64, cacheNodeIds=True,
-    )
-    return Pipeline(stages=_features(cfg, include_month) + [reg])
+                           min_rows_per_leaf: int = 2, seed: int = 42) -> Pipeline:
+    """Forest of trees without a depth limit; every feature is considered at each split."""
+    indexer = _indexer(cfg)
+    forest = DeepForest(inputCols=indexer.getOutputCols(), numericCols=list(cfg.numeric(include_month)), labelCol=cfg.target,
+                        trees=n_trees, minRowsPerLeaf=min_rows_per_leaf, seed=seed)
+    return Pipeline(stages=[indexer, forest])
 
 
 def boosting_pipeline(settings: GradientBoostingSettings, cfg: StudyConfig = DEFAULT_CONFIG, include_month: bool = False) -> Pipeline:
-    """The trees split on category indices, which gives the same splits as their indicators."""
-    indexer = RareCategoryIndexer(inputCols=list(cfg.categorical_features), minCount=cfg.rare_min_count,
-                                  outputCols=[c + INDEX_SUFFIX for c in cfg.categorical_features])
+    indexer = _indexer(cfg)
     trees = BoostedTrees(inputCols=indexer.getOutputCols(), numericCols=list(cfg.numeric(include_month)),
                          labelCol=cfg.target, settings=settings)
     return Pipeline(stages=[indexer, trees])

@@ -174,21 +174,17 @@ def cardinality(df: DataFrame, columns: Sequence[str] = CARDINALITY_COLUMNS) ->
     )
 
 
-def approx_cardinality(df: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ distinct counts of identifying columns, nulls not counted.
+def approx_cardinality(df: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS, log_buckets: int = 16) -> DataFrame:
+    """Distinct counts of identifying columns from HyperLogLog sketches, nulls not counted.
 
-    The columns are unpivoted to (column, value as text) and sketched per column:
-    one sketch buffer per group keeps the aggregation compact, partial sketches
-    merge map-side, and text compares integers exactly as stored.
+    A sketch of ``2 ** log_buckets`` buckets has a standard error of ``1.04 / 2 ** (log_buckets / 2)``,
+    0.4% by default.  Each task keeps one sketch per column, and only sketches are shuffled.
     """
-    long = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])).alias("u")
-    ).select("u.column_name", "u.v")
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("distinct_estimate"))
-    grid = _column_grid(df.sparkSession, columns)
-    return grid.join(est, "column_name", "left").select(
-        "column_name", F.coalesce("distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate")
-    )
+    sketches = df.agg(*[F.hll_sketch_agg(F.col(c).cast("string"), log_buckets).alias(c) for c in columns])
+    return sketches.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.hll_sketch_estimate(c).alias("distinct_estimate"))
+                            for c in columns])).alias("u")
+    ).select("u.column_name", F.coalesce("u.distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate"))
 
 
 def threshold_sweep(scope: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG,

@@ -77,7 +77,13 @@ def date_range(df: DataFrame, start: dt.date | None = None, end: dt.date | None
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple = (), mode: str = "overwrite") -> None:
-    """Write a stage table as zstd Parquet, replacing it (or only its partitions)."""
+    """Write a stage table as zstd Parquet, replacing it (or only its partitions).
+
+    Rows of a partitioned table are brought together first, so that a partition gets few files of
+    a sound size; adaptive execution splits the partitions that are too large for one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
