@@ -155,7 +155,10 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 
 def _links(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Exact links within one chunk, or between two chunks, of a group of candidates."""
+    """Exact links within one chunk, or between two chunks, of a group of candidates.
+
+    ``root`` is the smallest key that a document is connected to by these links.
+    """
     _, low, high = group
     rows = rows.sort_values("id", ignore_index=True)
     sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
@@ -185,7 +188,9 @@ def _links(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         near = np.flatnonzero(near)
         if len(near):
             links[k] = copies[near].sum()
-            root[k] = min(k, near[0])
+            met = np.unique(root[np.r_[k, near]])
+            if len(met) > 1:  # all linked documents get one root, also those that were joined to others before
+                root[np.isin(root, met)] = met[0]
     return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})
 
 

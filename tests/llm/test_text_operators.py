@@ -99,6 +99,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(of[i] == of[j] for i, x in enumerate(near) for j in x)
 
 
+def test_copies_of_a_later_original_share_its_class(spark):
+    words = [f"word{k}" for k in range(64)]
+    copies = [" ".join("changed" if k == at else x for k, x in enumerate(words)) for at in (20, 40)]  # 0.71 alike
+    docs = spark.createDataFrame([*enumerate([*copies, " ".join(words)], 1)], "doc_id long, text string")
+    assert {(r.doc_id, r.class_id, r.links) for r in similar_texts.similar_groups(docs).collect()} == {(1, 1, 1), (2, 1, 1), (3, 1, 2)}
+    assert [r.doc_id for r in similar_texts.keep_one_of_each(docs).collect()] == [1]
+
+
 def test_classifiers_learn_and_survive_odd_rows(spark, odd):
     draw = np.random.default_rng(2)
     plain = [f"{' '.join(draw.choice(['river', 'stone', 'cloud', 'amber', 'field'], 30))}" for _ in range(120)]
