@@ -3,8 +3,9 @@
 Abusive words are often written with look-alike signs (``1d10t``), with gaps (``s c u m``) or
 with repeated letters (``looooser``).  Each such span is read as the output of a noisy channel:
 a lattice of the letters every sign may stand for, dropped gaps and dropped repetitions.  The
-Viterbi algorithm finds the likeliest letters under a letter-trigram model of the corpus, and
-the restored text is scored.
+Viterbi algorithm finds the likeliest letters under a letter-trigram model of the corpus.  Letters
+that had gaps between them are then cut into the likeliest words, since any gap may have ended
+one, and the restored text is scored.
 
 The score weighs how strongly the words, and the beginnings of words, lean towards documents
 marked toxic.  These leanings and the final logistic unit are fitted on a bounded sample of
@@ -42,17 +43,28 @@ LOOKS_LIKE = {
 _GAPS = " .-_*~'"
 _SIGNS = re.escape("".join(LOOKS_LIKE))
 #: Single letters with gaps between them.
-_SPACED = re.compile(rf"(?<!\w)[^\W_](?:[{re.escape(_GAPS)}]{{1,2}}[^\W_](?!\w)){{3,24}}")
-#: Within a stretch without spaces: signs before or between letters, and letters three times in a row.
+_SPACED = re.compile(rf"(?<!\w)[^\W_](?:[{re.escape(_GAPS)}]{{1,2}}[^\W_](?!\w)){{2,}}")
+#: Within a stretch without spaces: signs before, between or behind letters, and repeated letters.
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])(?:[^\W\d_]*[{_SIGNS}]{{1,3}}[^\W\d_]+){{1,4}}(?![\w@])"
-    r"|(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"
+    rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])(?:[^\W\d_]*[{_SIGNS}]{{1,3}}){{1,5}}[^\W\d_]*(?![\w@])"
+    r"|(?<!\w)[^\W\d_]*([^\W\d_])\1[^\W\d_]*"
 )
+_THRICE = re.compile(r"(.)\1\1")
 _WORD = re.compile(r"[^\W\d_]+")
 _LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
 _CODES = {letter: code for code, letter in enumerate(_LETTERS, 1)}  # 0: anything else, also the end of a word
 _SIZE = 64
 _STARTS = (4, 5, 6, 7)
+_LONGEST = 32
+
+
+def _joined(path: tuple | None) -> str:
+    """The text of a chain of (earlier path, text)."""
+    parts = []
+    while path:
+        path, part = path
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 def letter_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -92,40 +104,75 @@ class Deobfuscator:
         pairs = counts.sum(2, keepdims=True)
         single = (counts.sum((0, 1)) + 1) / (counts.sum() + _SIZE)
         two = (counts.sum(0) + 20 * single) / (counts.sum((0, 2))[:, None] + 20)
-        self.cost = -np.log((counts + 5 * two) / (pairs + 5)).astype("f4")
-        self.known = Memo(self._decode, 100_000)
+        self.__setstate__((-np.log((counts + 5 * two) / (pairs + 5)).astype("f4"), {}))
 
     def __getstate__(self):
-        return self.cost
+        return self.cost, self.common
+
+    def __setstate__(self, state):
+        self.cost, self.common = state
+        self.known, self.spaced = Memo(self._decode, 100_000), Memo(lambda span: self._cut(self._decode(span)), 100_000)
 
-    def __setstate__(self, cost):
-        self.cost, self.known = cost, Memo(self._decode, 100_000)
+    def learn_words(self, contents: list[str]) -> None:
+        """Learn the common words, and what each costs, from some texts."""
+        found: Counter = Counter()
+        for text in contents:
+            found.update(set(_WORD.findall(text.lower())))
+        total = sum(found.values())
+        self.__setstate__((self.cost, {word: math.log(total / n) for word, n in found.items() if n >= 3}))
 
     def _decode(self, span: str) -> str:
-        """The likeliest letters behind ``span``; keys of the lattice are the last two letters."""
-        paths = {(0, 0): (0.0, "")}
-        for sign in span:
+        """The likeliest letters behind ``span``; keys of the lattice are the last two letters.
+
+        A path is a chain of (earlier path, letter), so long spans take time in proportion.
+        """
+        letters = "".join(x for x in span if x not in _GAPS)
+        again = 1.5  # the cost of dropping a repeated letter; a double letter is mostly meant
+        if not _THRICE.search(letters):
+            again = math.inf if letters.isalpha() and letters != span else 3.0
+        body = max((k for k, x in enumerate(span) if x.isalpha()), default=len(span))
+        paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        for place, sign in enumerate(span):
             options = [(x, 0.7) for x in LOOKS_LIKE.get(sign, "")] or ([(sign, 0.0)] if sign.isalpha() else [])
-            after: dict[tuple[int, int], tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (a, b), (cost, made) in paths.items():
-                steps = [((b, _CODES.get(x, 0)), cost + extra + float(self.cost[a, b, _CODES.get(x, 0)]), made + x) for x, extra in options]
+                steps = [((b, _CODES.get(x, 0)), cost + extra + float(self.cost[a, b, _CODES.get(x, 0)]), (made, x)) for x, extra in options]
                 if not options or sign in _GAPS:
                     steps.append(((a, b), cost + 0.1, made))
-                elif made and any(x == made[-1] for x, _ in options):  # one more of the same letter
-                    steps.append(((a, b), cost + 1.5, made))
+                elif made and any(x == made[1] for x, _ in options):  # one more of the same letter
+                    steps.append(((a, b), cost + again, made))
+                if place > body and options:  # behind the last letter, a sign may be just a number or a mark
+                    steps.append(((a, b), cost + (4.0 if sign.isdigit() else 0.5), made))
                 for key, total, word in steps:
                     if key not in after or total < after[key][0]:
                         after[key] = total, word
             paths = after
-        return min((cost + float(self.cost[a, b, 0]), made) for (a, b), (cost, made) in paths.items())[1]
+        return _joined(min((cost + float(self.cost[a, b, 0]), k, made) for k, ((a, b), (cost, made)) in enumerate(paths.items()))[2])
+
+    def _cut(self, letters: str) -> str:
+        """``letters`` cut into the likeliest words; uncommon ones cost what their letters cost, and more."""
+        if not self.common:
+            return letters
+        codes = [_CODES.get(x, 0) for x in letters]
+        best: list[tuple[float, tuple | None]] = [(0.0, None), *[(math.inf, None)] * len(letters)]
+        for start in range(len(letters)):
+            spelt, a, b = 5.0, 0, 0
+            for end in range(start + 1, min(start + _LONGEST, len(letters)) + 1):
+                spelt += float(self.cost[a, b, codes[end - 1]])
+                a, b = b, codes[end - 1]
+                word = letters[start:end]
+                cost = best[start][0] + min(self.common.get(word, math.inf), spelt + float(self.cost[a, b, 0]))
+                if cost < best[end][0]:
+                    best[end] = cost, (best[start][1], word + " ")
+        return _joined(best[-1][1]).strip()
 
     def stretches(self, text: str) -> list[str]:
         """The text in lower case without gaps inside words, cut at white space."""
-        return _SPACED.sub(lambda match: self.known[match[0]], text.lower()).split()
+        return _SPACED.sub(lambda match: self.spaced[match[0]], text.lower()).split()
 
     def words(self, stretch: str) -> list[str]:
         """The restored words of a stretch without white space."""
-        return _WORD.findall(_DISGUISED.sub(lambda match: self.known[match[0]], stretch))
+        return _WORD.findall(_DISGUISED.sub(lambda match: match[0] if match[0] in self.common else self.known[match[0]], stretch))
 
     def __call__(self, text: str) -> str:
         """The restored words of a text."""
@@ -200,6 +247,7 @@ def fit(contents: list[str], y: np.ndarray, share: float, restore: Deobfuscator,
     if len(set(y.tolist())) < 2:
         model.weights[0] = log_odds_shift(np.array([0.5]), share)
         return model
+    restore.learn_words(contents)
     stretches = [[*map(sys.intern, restore.stretches(text))] for text in contents]  # equal strings share memory
     fold = np.arange(len(y)) % folds
     parts = [[[Counter(), Counter()] for _ in (0, 1)] for _ in range(folds)]

@@ -123,6 +123,17 @@ def test_classifiers_learn_and_survive_odd_rows(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len(ODD)
 
 
+def test_disguised_words_are_read_whole(spark):
+    texts = ["he is a loser and they are losers", "what a pity, a river", "an idiot is a fool"] * 5  # made up for the test
+    restore = toxicity.Deobfuscator(toxicity.letter_trigrams(spark.createDataFrame([(x,) for x in texts], "text string")))
+    restore.learn_words(texts)
+    assert restore("a l o s e r") == "a loser"
+    assert restore("h e i s a n i d i o t") == "he is an idiot"
+    assert restore("l0s3r5") == "losers"
+    assert restore("idiiot") == restore("idiot!!") == "idiot"
+    assert restore("p i t y") == "pity"
+
+
 def test_surrogates_keep_kind_identity_and_distinctness(spark):
     text = 'Mrs Anna Lund, +1 (201) 555-0100, a.b@site.example.org, 10.1.2.3, 4539578763621486, token = "0123456789abcdef0123456789abcdef"'
     rows = [(1, text), (2, text), (3, None), (4, ""), (5, "nothing here")]
