@@ -1,8 +1,8 @@
 """Personal data replaced by surrogates of the same kind.
 
 Detected entities (e-mail addresses, phone numbers, IPv4 addresses, card and account numbers,
-secrets after words such as ``token``, and names after a form of address) are replaced by
-surrogates that a secret key determines.  A surrogate keeps the format and the script, a card
+secrets after words such as ``token``, and names that the document has after a form of address,
+wherever it mentions them) are replaced by surrogates that a secret key determines.  A surrogate keeps the format and the script, a card
 number keeps its check digit valid, and a given name is replaced by one of the same gender.
 
 Every replacement is a keyed permutation of its kind, so equal entities get equal surrogates
@@ -43,9 +43,8 @@ GIVEN_NAMES = {
     ("cyrillic", "f"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Юлия"],
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Иван", "Михаил", "Олег", "Павел", "Сергей"],
 }
-#: Forms of address and the gender they tell.
-_ADDRESS = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f", "Señor": "m",
-            "Señora": "f", "Senhor": "m", "Senhora": "f", "Господин": "m", "Госпожа": "f"}
+#: Forms of address.
+_ADDRESS = ["Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Senhor", "Senhora", "Господин", "Госпожа"]
 
 _ENTITY = re.compile(
     r"(?<![\w.+-])(?P<email>[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
@@ -54,7 +53,8 @@ _ENTITY = re.compile(
     r"|(?<![\w.])(?P<number>\d(?:[ -]?\d){12,18})(?![\w])"
     r"|(?<=[=:\"' ])(?P<secret>(?=[A-Za-z_-]*\d)[A-Za-z0-9_-]{24,})(?![\w-])"
 )
-_NAMED = re.compile(rf"\b(?P<address>{'|'.join(_ADDRESS)})\b\.? (?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿа-я][^\W\d_]+){{0,2}})")
+_NAMED = re.compile(rf"\b(?:{'|'.join(_ADDRESS)})\b\.? (?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?:[ -][^\W\d_a-zà-ÿа-я][^\W\d_]+){{0,2}})")
+_LETTERS = re.compile(r"[^\W\d_]+")
 _HINT = re.compile(r"\d|@")
 _SECRET_WORD = re.compile(r"(?:token|secret|key|password|passwd|pwd|bearer|auth\w*)\W{0,6}$", re.IGNORECASE)
 
@@ -131,17 +131,15 @@ class Surrogates:
             return f"{value:0{len(text)}x}"
         return self._other("secret", text)
 
-    def name(self, text: str, gender: str) -> str:
-        """The given name stays in its list; other parts are permuted but never into a listed name."""
-        script = "cyrillic" if re.search("[А-я]", text) else "latin"
-        listed = GIVEN_NAMES[script, gender]
-        everyone = {name for names in GIVEN_NAMES.values() for name in names}
+    def name(self, text: str) -> str:
+        """A given name stays in its list, also as a surname; other parts are permuted but never into a listed name."""
+        everyone = {name: names for names in GIVEN_NAMES.values() for name in names}
         parts = re.split("([ -])", text)
         for k in range(0, len(parts), 2):
-            if parts[k] in listed:
-                order = sorted(listed, key=lambda x: self._noise("given", 0, x, 8))
+            if parts[k] in everyone:
+                order = sorted(everyone[parts[k]], key=lambda x: self._noise("given", 0, x, 8))
                 parts[k] = order[(order.index(parts[k]) + 1) % len(order)]
-            elif parts[k] not in everyone:
+            else:
                 parts[k] = self._other("name", parts[k], lambda x: x not in everyone)
         return "".join(parts)
 
@@ -153,14 +151,10 @@ class Surrogates:
                 kind = match.lastgroup
                 if kind != "secret" or _SECRET_WORD.search(text[max(0, match.start() - 24):match.start()]):
                     found.append((match.start(), match.end(), kind, getattr(self, kind)(match[0])))
-        for match in _NAMED.finditer(text):
-            made = self.name(match["name"], _ADDRESS[match["address"]])
-            found.append((match.start("name"), match.end("name"), "name", made))
-        end = 0
-        for entity in sorted(found):
-            if entity[0] >= end:
-                yield entity
-                end = entity[1]
+        named = {part for match in _NAMED.finditer(text) for part in re.split("[ -]", match["name"])}
+        if named:
+            found += [(start, end, "name", self.name(text[start:end])) for start, end in _mentions(text, named, found)]
+        yield from sorted(found)
 
     def replace(self, text: str) -> tuple[str, int]:
         """The text with surrogates, and how many entities it had."""
@@ -171,6 +165,20 @@ class Surrogates:
         return "".join(parts) + text[end:], count
 
 
+def _mentions(text: str, named: set[str], found: list[tuple]) -> list[tuple[int, int]]:
+    """Start and end of every run of words in ``named`` that lies outside the entities ``found``."""
+    runs, begin = [], 0
+    for start, end in [*(entity[:2] for entity in found), (len(text), len(text))]:
+        for word in _LETTERS.finditer(text, begin, start):
+            if word[0] in named:
+                if runs and runs[-1][1] == word.start() - 1 and text[word.start() - 1] in " -":
+                    runs[-1] = runs[-1][0], word.end()
+                else:
+                    runs.append(word.span())
+        begin = end
+    return runs
+
+
 def _check_digit(body: str) -> int:
     """The digit that makes a card number valid."""
     digits = [int(x) for x in body if x.isdigit()][::-1]

@@ -150,6 +150,15 @@ def test_surrogates_keep_kind_identity_and_distinctness(spark):
     assert surrogates.collisions(surrogates.entity_table(many)).count() == 0
 
 
+def test_every_mention_of_a_name_is_replaced():
+    own = surrogates.Surrogates("k")  # the names are made up for the test
+    for text in ("Mrs Martin", "Frau Peter", "Mrs Clara Martin"):
+        assert not set(text.split()[1:]) & set(own.replace(text)[0].split())
+    made, count = own.replace("Mr Karl Weber left. Weber said: write to Weber@site.example.org, or ask Karl Weber.")
+    first, last = re.match(r"Mr (\w+) (\w+) left", made).groups()
+    assert "Weber" not in made and f"{last} said" in made and made.endswith(f"ask {first} {last}.") and count == 4
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts.similar_groups(empty).count() == 0
