@@ -1,14 +1,14 @@
-"""Near-duplicate documents: an exact Jaccard join on word shingles through a MinHash forest.
+"""Near-duplicate documents: an exact Jaccard join on word shingles through MinHash bands.
 
 Two documents are linked if the sets of their five-word shingles have a Jaccard similarity of
 at least ``THRESHOLD``.  The steps:
 
-1. One pass over the texts gives each document a fingerprint of its shingle set and, for each
-   tree of the forest, a signature of ``DEPTH`` MinHash values.  Documents with equal sets form
-   one class and only its smallest key goes on.
-2. In each tree, signatures form a sorted prefix trie.  Matched prefixes are shortened from
-   ``DEPTH`` values until a pair at the threshold is met in some tree with the target recall;
-   classes that share such a prefix are candidates, and connected candidates form a group.
+1. One pass over the texts gives each document a fingerprint of its shingle set and ``TREES``
+   labels, each made of a few MinHash values.  Documents with equal sets form one class and only
+   its smallest key goes on.
+2. A label has as many values, up to ``DEPTH``, as still let a pair at the threshold share some
+   label with the target recall.  Classes that share a label are candidates, and connected
+   candidates form a group.
 3. Within a group, similarity is counted exactly from the shingles.  Large groups are dealt
    into chunks and each pair of chunks is a task of its own, so a task's memory is bounded.
 
