@@ -10,9 +10,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quintal.session import work_path
 
@@ -110,3 +111,33 @@ def predictions(docs: DataFrame, score, threshold: float) -> DataFrame:
     """doc_id, held_out, score and predicted (1 from ``threshold`` up) of every document."""
     return with_score(docs.select("doc_id", "text"), score).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def numbered(df: DataFrame, order: list, column: str) -> DataFrame:
+    """``df`` with each row's number in ``order``, from 1, in a last column.
+
+    Rows are dealt over tasks by ranges of the order, so no task sorts them all and no key is too
+    frequent; each range then starts where the ones before it end.  Equal rows come in any order.
+    """
+    at = F.monotonically_increasing_id()
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", at.alias("__at"))
+    kept = stored(dealt.withColumn("__range", F.shiftrightunsigned("__at", 33)), "numbered")
+    sizes = kept.groupBy("__range").agg(F.count(F.lit(1)).alias("__rows"))  # one row for each task
+    before = F.coalesce(F.sum("__rows").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    firsts = sizes.select("__range", before.alias("__before"))
+    number = F.col("__before") + F.col("__at").bitwiseAND((1 << 33) - 1) + 1
+    return kept.join(F.broadcast(firsts), "__range").select(*df.columns, number.alias(column))
+
+
+def each_row(df: DataFrame, work, schema: T.StructType | str) -> DataFrame:
+    """The rows (as dicts) that ``work`` makes of each row of ``df``, one large row in memory at a time."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {name: column[at].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+                yield pa.RecordBatch.from_pylist(list(work(row)), arrow_schema)
+
+    return df.mapInArrow(run, schema)
