@@ -19,7 +19,7 @@ from quintal.operators import cleaning, gates, market, profiling, requests, spli
 from quintal.plans import processed as processed_table
 from quintal.plans import reports
 from quintal.session import fresh_path, work_path
-from quintal.sources import tables, workbooks
+from quintal.sources import sheets, tables, workbooks
 from quintal.streaming import jobs as streams
 
 # The market slice of the overview page used by the standard slice jobs.
@@ -445,10 +445,32 @@ def sheet_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.sheet_conformance(tables.read_sheet_headers(spark, folder), CFG)
 
 
+def _delivered_workbooks(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """Workbooks to read and a new folder for what is read from them."""
+    return spark.read.parquet(tables.table_path(folder, "workbooks")), fresh_path(spark, "workbooks", _folder_key(folder))
+
+
 def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Filings read straight from the delivered workbooks."""
-    delivered = spark.read.parquet(tables.table_path(folder, "workbooks"))
-    return workbooks.workbook_filings(spark, delivered, fresh_path(spark, "workbooks", _folder_key(folder)), CFG)
+    return sheets.workbook_filings(*_delivered_workbooks(spark, folder), CFG)
+
+
+def sheet_type_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns change cell type between monthly sheets, and the type that stacking gives them."""
+    cells = sheets.decode_workbooks(*_delivered_workbooks(spark, folder))
+    return sheets.stacked_types(sheets.column_types(sheets.monthly_cells(cells, CFG)))
+
+
+def union_relaxed(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted monthly sheets, cell by cell, in the types they were delivered in."""
+    cells = sheets.decode_workbooks(*_delivered_workbooks(spark, folder))
+    return sheets.stack_relaxed(cells.join(sheets.accepted_sheets(cells, CFG)[0], list(sheets.SHEET), "left_semi"))
+
+
+def union_diagonal(spark: SparkSession, folder: str) -> DataFrame:
+    """All monthly sheets stacked by column name, those with wrong headers included."""
+    cells = sheets.decode_workbooks(*_delivered_workbooks(spark, folder))
+    return sheets.stack_diagonal(sheets.monthly_cells(cells, CFG), CFG)
 
 
 def ingest_interim(spark: SparkSession, folder: str) -> DataFrame:

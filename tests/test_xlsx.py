@@ -3,11 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
+
 from quintal import schema as S
-from quintal.sources import workbooks
+from quintal.sources import sheets
+from quintal.sources.xlsx import date_styles
+
+
+# Style 1 is a built-in date format, style 2 a custom one, style 3 only looks like one.
+STYLES = """<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><numFmts count="2">
+<numFmt numFmtId="170" formatCode="dd/mm/yyyy"/><numFmt numFmtId="171" formatCode="0.00 &quot;days&quot;"/></numFmts>
+<cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>"""
+MONTHS = [f"{m}-2025" for m in ("JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV", "DEZ")]
+HEADER = list(S.OFFICIAL_HEADER)
 
 
 def _col(i: int) -> str:
@@ -27,7 +39,9 @@ def _sheet_xml(rows, shared):
             ref = f"{_col(c)}{r}"
             if v is None:
                 continue
-            if isinstance(v, (int, float)):
+            if isinstance(v, dt.date):
+                out.append(f'<c r="{ref}" s="1"><v>{(v - dt.date(1899, 12, 30)).days}</v></c>')
+            elif isinstance(v, (int, float)):
                 out.append(f'<c r="{ref}"><v>{v}</v></c>')
             elif c % 2:
                 out.append(f'<c r="{ref}" t="inlineStr"><is><t>{escape(v)}</t></is></c>')
@@ -59,75 +73,139 @@ def write_xlsx(path, sheets):
         zf.writestr("xl/workbook.xml", "".join(wb))
         zf.writestr("xl/_rels/workbook.xml.rels", "".join(rels))
         zf.writestr("xl/sharedStrings.xml", "".join(sst))
+        zf.writestr("xl/styles.xml", STYLES)
         for name, xml in parts.items():
             zf.writestr(name, xml)
 
 
-def test_workbook_round_trip(spark, tmp_path):
-    header = list(S.OFFICIAL_HEADER)
-    row = {h: None for h in header}
-    row.update({
-        "N° do Cadastro (SQL)": "000.100.0129-6", "Bairro": "VILA NOVA", "CEP": 4571090, "Natureza de Transação": "1.Compra e venda",
-        "Valor de Transação (declarado pelo contribuinte)": 512000.5, "Data de Transação": (dt.date(2025, 3, 7) - dt.date(1899, 12, 30)).days,
-        "Área Construída (m2)": 80.25, "Uso (IPTU)": 20, "Padrão (IPTU)": 22, "ACC (IPTU)": 2001,
-    })
-    second = dict(row, **{"Data de Transação": "2025-04-01", "Bairro": None})
-    jan = [header[:3] + [None] + header[3:]] + [[r[h] for h in header[:3]] + ["junk"] + [r[h] for h in header[3:]] for r in (row, second)]
-    write_xlsx(tmp_path / "wb1.xlsx", {"JAN-2025": jan, "NOTAS": [["Campo", "Observação"], ["a", "b"]]})
-    write_xlsx(tmp_path / "wb2.xlsx", {"FEV-2025": [header, [row[h] for h in header]]})
-
-    cells = workbooks.workbook_scan(spark, str(tmp_path))
-    headers = workbooks.headers_from_cells(cells)
-    got_h = {(r["source_file"], r["source_sheet"]): r for r in headers.collect()}
-    assert got_h[("wb1.xlsx", "JAN-2025")]["header"][3] == "__UNNAMED__3"
-    assert got_h[("wb1.xlsx", "NOTAS")]["sheet_position"] == 2
-    conf = {r["source_sheet"]: r["accepted"] for r in workbooks.sheet_conformance(headers).collect()}
-    assert conf == {"JAN-2025": True, "NOTAS": False, "FEV-2025": True}
-
-    rows = workbooks.rows_from_cells(cells, headers).orderBy("source_file", "source_row").collect()
-    assert [(r["source_file"], r["source_sheet"], r["source_month"], r["source_row"]) for r in rows] == [
-        ("wb1.xlsx", "JAN-2025", 1, 1), ("wb1.xlsx", "JAN-2025", 1, 2), ("wb2.xlsx", "FEV-2025", 2, 1)
+def delivered(spark, tmp_path, **books):
+    """A table of workbooks; each is {sheet: rows}, or the bytes of a damaged one."""
+    files = []
+    for name, book in books.items():
+        if isinstance(book, dict):
+            write_xlsx(tmp_path / name, book)
+            book = (tmp_path / name).read_bytes()
+        files.append((name, bytearray(book)))
+    return spark.createDataFrame(files, "source_file string, content binary")
+
+
+def sheet_row(**values):
+    """A sheet row with some of our columns filled."""
+    return [values.get(name) for name in S.SHEET_COLUMNS]
+
+
+def test_cells_that_do_not_fit_are_null(spark, tmp_path):
+    day = dt.date(2025, 3, 7)
+    rows = [
+        sheet_row(cadastre_id=123.0, street=0.35, unit=" a ", postal_code="04571090", transaction_date=day, declared_value="1500.5"),
+        sheet_row(cadastre_id="x", postal_code=12.5, transaction_date="2025-01-02 rubbish", declared_value="12d", completion_year="1e3"),
+        sheet_row(cadastre_id="y", postal_code="12.5", transaction_date=99999999999, declared_value="NaN", completion_year=1e300),
+        sheet_row(cadastre_id="z", transaction_date="2025-01-02", use_code=20.0, completion_year="2001 "),
+        sheet_row(), sheet_row(transaction_date=60), sheet_row(postal_code=""),
     ]
-    first = rows[0]
-    assert first["cadastre_id"] == "000.100.0129-6" and first["postal_code"] == 4571090
-    assert first["declared_value"] == 512000.5 and first["transaction_date"] == dt.date(2025, 3, 7)
-    assert first["built_area"] == 80.25 and first["use_code"] == 20 and first["completion_year"] == 2001
-    assert rows[1]["transaction_date"] == dt.date(2025, 4, 1) and rows[1]["neighbourhood"] is None
-    assert set(rows[0].asDict()) == set(S.INTERIM_COLUMNS)
-
-
-def test_ingest_workbooks_quarantines_bad_sheets(spark, tmp_path):
-    header = list(S.OFFICIAL_HEADER)
-    bad = [h + " " if h == "Bairro" else h for h in header]
-    values = [None] * len(header)
-    values[header.index("Natureza de Transação")] = "1.Compra e venda"
-    src = tmp_path / "src"
-    src.mkdir()
-    write_xlsx(src / "wb.xlsx", {"JAN-2025": [header, values, values], "FEV-2025": [bad, values]})
-    out = workbooks.ingest_workbooks(spark, str(src), str(tmp_path / "interim"), str(tmp_path / "quarantine"))
-    assert out.count() == 2 and {r["source_sheet"] for r in out.collect()} == {"JAN-2025"}
-    q = spark.read.parquet(str(tmp_path / "quarantine")).collect()
-    assert len(q) == 1 and q[0]["source_sheet"] == "FEV-2025" and "Bairro" in q[0]["reason"]
-
-
-def test_workbook_filings_reject_whole_workbooks_and_single_sheets(spark, tmp_path):
-    header = list(S.OFFICIAL_HEADER)
-    values = [None] * len(header)
-    values[header.index("Natureza de Transação")] = "1.Compra e venda"
-    values[0] = 123.0  # a number in a text column
-    year = {f"{m}-2025": [header, values, [None] * len(header)] for m in
-            ("JAN", "FEV", "MAR", "ABR", "MAI", "JUN", "JUL", "AGO", "SET", "OUT", "NOV")}
-    swapped = [header[1], header[0], *header[2:]]
-    write_xlsx(tmp_path / "good.xlsx", {**year, "DEZ-2025": [swapped, values]})
-    write_xlsx(tmp_path / "short.xlsx", year)
-    files = [(n, bytearray((tmp_path / n).read_bytes())) for n in ("good.xlsx", "short.xlsx")]
-    delivered = spark.createDataFrame([*files, ("broken.xlsx", bytearray(b"no workbook")), ("cut.xlsx", files[0][1][:900])],
-                                      "source_file string, content binary")
-    rows = workbooks.workbook_filings(spark, delivered, str(tmp_path / "out")).collect()
-    assert {r["source_file"] for r in rows} == {"good.xlsx"} and len(rows) == 11
-    assert {(r["source_row"], r["cadastre_id"]) for r in rows} == {(1, "123")}
+    table = delivered(spark, tmp_path, book={m: [HEADER, *rows] if m == "JAN-2025" else [HEADER] for m in MONTHS})
+    got = {r["source_row"]: r for r in sheets.workbook_filings(table, str(tmp_path / "out")).collect()}
+    assert set(got) == {1, 2, 3, 4, 6}
+    assert set(got[1].asDict()) == set(S.INTERIM_COLUMNS) and got[1]["source_month"] == 1
+    assert [got[1][c] for c in ("cadastre_id", "street", "unit", "postal_code", "transaction_date", "declared_value")] == [
+        "123", "0.35", " a ", 4571090, day, 1500.5]
+    assert [got[2][c] for c in ("postal_code", "transaction_date", "declared_value", "completion_year")] == [None, None, None, 1000]
+    assert [got[3][c] for c in ("postal_code", "transaction_date", "declared_value", "completion_year")] == [None] * 4
+    assert [got[4][c] for c in ("transaction_date", "use_code", "completion_year")] == [dt.date(2025, 1, 2), 20, 2001]
+    assert got[6]["transaction_date"] is None
+
+
+def test_the_header_is_row_one(spark, tmp_path):
+    values = sheet_row(nature="1.Compra e venda")
+    year = {m: [HEADER, values] for m in MONTHS}
+    late = {**year, "MAR-2025": [[None], [None], HEADER, values], "ABR-2025": [HEADER, [None], values], "MAI-2025": []}
+    table = delivered(spark, tmp_path, late=late)
+    # Row numbers are optional in the file format.
+    with zipfile.ZipFile(tmp_path / "late") as old, zipfile.ZipFile(tmp_path / "plain", "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(r'<row r="\d+"', "<row", old.read(name).decode()).replace("<row></row>", "<row/>"))
+    plain = spark.createDataFrame([("plain", bytearray((tmp_path / "plain").read_bytes()))], table.schema)
+    rows = sheets.workbook_filings(table.union(plain), str(tmp_path / "out")).collect()
+    for name in ("late", "plain"):
+        places = {r["source_sheet"]: r["source_row"] for r in rows if r["source_file"] == name}
+        assert places == {m: 2 if m == "ABR-2025" else 1 for m in MONTHS if m not in ("MAR-2025", "MAI-2025")}
+
+
+def test_workbooks_and_sheets_are_rejected_with_a_reason(spark, tmp_path):
+    values = sheet_row(nature="1.Compra e venda")
+    year = {m: [[*HEADER[:3], None, *HEADER[3:]], [*values[:3], "junk", *values[3:]]] for m in MONTHS}
+    renamed = [h + " " if h == "Bairro" else h for h in HEADER]
+    good = {**year, "NOV-2025": [renamed, values], "DEZ-2025": [[HEADER[1], HEADER[0], *HEADER[2:]], values], "NOTAS": [["Campo"], ["a"]]}
+    table = delivered(spark, tmp_path, good=good, short={m: year[m] for m in MONTHS[:11]}, broken=b"no workbook")
+    cut = spark.createDataFrame([("cut", bytearray((tmp_path / "good").read_bytes()[:900]))], table.schema)
+    rows = sheets.workbook_filings(table.union(cut), str(tmp_path / "out")).collect()
+    assert {r["source_file"] for r in rows} == {"good"} and len(rows) == 10
     rejected = {(r["source_file"], r["source_sheet"]): r["reason"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()}
     assert rejected == {
-        ("good.xlsx", "DEZ-2025"): "columns out of order", ("short.xlsx", None): "monthly sheet missing",
-        ("broken.xlsx", None): "unreadable workbook", ("cut.xlsx", None): "unreadable workbook",
+        ("good", "NOV-2025"): "missing: Bairro", ("good", "DEZ-2025"): "columns out of order", ("short", None): "monthly sheet missing",
+        ("broken", None): "unreadable workbook", ("cut", None): "unreadable workbook",
     }
+
+
+def test_interim_table_from_a_folder_of_workbooks(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    values = sheet_row(nature="1.Compra e venda")
+    write_xlsx(source / "wb.xlsx", {m: [HEADER, values, values] for m in MONTHS})
+    write_xlsx(source / "short.xlsx", {"JAN-2025": [HEADER, values]})
+    out = sheets.ingest_workbooks(spark, str(source), str(tmp_path / "new"))
+    assert out.count() == 24 and {(r["source_file"], r["source_month"]) for r in out.collect()} == {("wb.xlsx", k) for k in range(1, 13)}
+
+
+@pytest.fixture
+def mixed_cells(spark, tmp_path):
+    """January and February differ in cell types; March has other columns and is never accepted."""
+    day = dt.date(2025, 3, 7)
+    jan = [HEADER, sheet_row(postal_code=4571090, transaction_date=day, ideal_fraction=0.35, registry_number=7, street="Rua A"),
+           sheet_row(postal_code=1e22, registry_number=day)]
+    feb = [HEADER, sheet_row(postal_code="04571-090", transaction_date=day, ideal_fraction=1e-7), [None] * 28]
+    mar = [["Bairro ", "CEP", None, "CEP", "Extra", "Bairro"], ["b", 12, "junk", "13", day, "c"], [None, None, "junk"], [None, None, None, None, 0.5]]
+    book = {**{m: [HEADER] for m in MONTHS}, "JAN-2025": jan, "FEV-2025": feb, "MAR-2025": mar}
+    table = delivered(spark, tmp_path, book=book, broken=b"PK")
+    return sheets.decode_workbooks(table, str(tmp_path / "cells"))
+
+
+def test_column_types_and_their_drift(mixed_cells):
+    types = sheets.stacked_types(sheets.column_types(sheets.monthly_cells(mixed_cells)))
+    got = {r["column_name"]: tuple(r)[1:] for r in types.collect()}
+    assert len(got) == 30
+    assert got["CEP"] == (12, 1, 0, 2, 9, "text", True)
+    assert got["Data de Transação"] == (11, 0, 2, 0, 9, "date", False)
+    assert got["Matrícula do Imóvel"] == (11, 0, 0, 1, 10, "text", False)  # a number and a date in one sheet
+    assert got["Fração Ideal"] == (11, 2, 0, 0, 9, "number", False)
+    assert got["Extra"] == (1, 0, 0, 1, 0, "text", False)
+    assert got["Bairro "] == (1, 0, 0, 1, 0, "text", False) and got["Número"] == (11, 0, 0, 0, 11, "empty", False)
+
+
+def test_relaxed_stacking_turns_numbers_beside_text_into_text(mixed_cells):
+    accepted, _ = sheets.accepted_sheets(mixed_cells)
+    rows = sheets.stack_relaxed(mixed_cells.join(accepted, list(sheets.SHEET), "left_semi")).collect()
+    day = dt.date(2025, 3, 7)
+    assert {(r["source_sheet"], r["source_row"], *tuple(r)[3:]) for r in rows} == {
+        ("JAN-2025", 1, "CEP", "text", None, None, "4571090"), ("JAN-2025", 2, "CEP", "text", None, None, "1" + "0" * 22),
+        ("FEV-2025", 1, "CEP", "text", None, None, "04571-090"), ("JAN-2025", 1, "Nome do Logradouro", "text", None, None, "Rua A"),
+        ("JAN-2025", 1, "Data de Transação", "date", None, day, None), ("FEV-2025", 1, "Data de Transação", "date", None, day, None),
+        ("JAN-2025", 1, "Fração Ideal", "number", 0.35, None, None), ("FEV-2025", 1, "Fração Ideal", "number", 1e-7, None, None),
+        ("JAN-2025", 1, "Matrícula do Imóvel", "text", None, None, "7"), ("JAN-2025", 2, "Matrícula do Imóvel", "text", None, None, "2025-03-07"),
+    }
+
+
+def test_diagonal_stacking_goes_by_name(mixed_cells):
+    rows = {(r["source_sheet"], r["source_row"]): r for r in sheets.stack_diagonal(sheets.monthly_cells(mixed_cells)).collect()}
+    assert set(rows) == {("JAN-2025", 1), ("JAN-2025", 2), ("FEV-2025", 1), ("MAR-2025", 1), ("MAR-2025", 3)}
+    first = rows["MAR-2025", 1]
+    assert (first["postal_code"], first["neighbourhood"], first["street"], first["source_month"]) == (12, "c", None, 3)
+    assert (first["other_names"], first["other_values"]) == (["Bairro ", "Extra"], ["b", "2025-03-07"])
+    assert rows["MAR-2025", 3]["other_values"] == [None, "0.5"]
+    assert rows["JAN-2025", 1]["other_names"] == [] == rows["JAN-2025", 1]["other_values"]
+
+
+def test_styles_tell_dates_from_numbers(tmp_path):
+    write_xlsx(tmp_path / "book", {"JAN-2025": [HEADER]})
+    with zipfile.ZipFile(tmp_path / "book") as book:
+        assert date_styles(book) == {"1", "2"}
