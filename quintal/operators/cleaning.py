@@ -82,3 +82,10 @@ def valid_records(processed: DataFrame) -> DataFrame:
     """Processed rows with both flags false (a null flag drops the row), plus month."""
     out = processed.where(~F.col("flag_low_unit_value") & ~F.col("flag_below_reference"))
     return with_transaction_month(out)
+
+
+def in_analysis(df: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adds ``in_analysis``: whether ``valid_records`` would keep the row."""
+    flagged = quality_flags(derive_features(df, cfg), cfg)
+    kept = in_scope(cfg) & in_study_year(cfg) & ~F.col("flag_low_unit_value") & ~F.col("flag_below_reference")
+    return flagged.withColumn("in_analysis", F.coalesce(kept, F.lit(False)))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from quintal import schema as S
 from quintal import config
 from quintal.config import DEFAULT_CONFIG as CFG
-from quintal.models import estimators, evaluation, features, production, selection, training
+from quintal.models import drift, estimators, evaluation, features, production, selection, training
 from quintal.models import metrics as model_metrics
-from quintal.operators import cleaning, gates, market, profiling, requests, splits
+from quintal.operators import cleaning, comparables, filings, gates, market, price_studies, profiling, requests, splits
 from quintal.plans import processed as processed_table
 from quintal.plans import reports
 from quintal.session import fresh_path, work_path
@@ -134,6 +134,41 @@ def locale_format(spark: SparkSession, folder: str) -> DataFrame:
     return market.locale_format(monthly_trend(spark, folder))
 
 
+def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
+    return price_studies.repeat_sales_index(valid(spark, folder))
+
+
+def assessment_ratio_study(spark: SparkSession, folder: str) -> DataFrame:
+    return price_studies.assessment_ratio_study(valid(spark, folder))
+
+
+def late_filing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return price_studies.late_filing_forecast(valid(spark, folder))
+
+
+def local_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return price_studies.local_price_outliers(processed(spark, folder))
+
+
+def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar recorded sales for every accepted price request."""
+    return comparables.comparable_sales(accepted_requests(spark, folder), valid(spark, folder))
+
+
+# -- filings across sheets ------------------------------------------------------------
+
+def duplicate_filings(spark: SparkSession, folder: str) -> DataFrame:
+    return filings.duplicate_filings(interim(spark, folder), CFG)
+
+
+def property_register(spark: SparkSession, folder: str) -> DataFrame:
+    return filings.property_register(interim(spark, folder), CFG)
+
+
+def neighbourhood_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return filings.neighbourhood_fill(interim(spark, folder))
+
+
 # -- profiling ------------------------------------------------------------------
 
 def record_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +465,21 @@ def estimate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return production.estimate_requests(model, requests, valid(spark, folder).select("pattern_code"), rows.select("postal_prefix"), CFG)
 
 
+def accepted_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Price requests that pass all checks, with their model features (building block of the request jobs)."""
+    checked = production.request_checks(tables.read_price_requests(spark, folder), valid(spark, folder).select("pattern_code"), CFG)
+    return production.accepted_requests(checked, CFG)
+
+
+def estimate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered requests with an 80% price range learned from the held-out December sales."""
+    return production.estimate_intervals(estimate_requests(spark, folder), december_predictions(spark, folder))
+
+
+def request_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.request_drift(accepted_requests(spark, folder), production_rows(spark, folder), CFG)
+
+
 def production_gate(spark: SparkSession, folder: str) -> DataFrame:
     _published(spark, folder)
     return production.production_gate(spark, production_rows(spark, folder), CFG, name=_publication(folder))
