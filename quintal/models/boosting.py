@@ -2,9 +2,10 @@
 
 Spark spreads the training rows evenly over shards of bounded size.  One task per shard
 fits a whole ensemble to its rows, and a prediction is the mean over the shards' ensembles,
-weighted by their rows.  Boosting is sequential, so a fit that synchronises the cluster at
-every tree level pays thousands of job starts; this one pays one.  The price is one more
-ensemble to keep and to score with for every ``rowsPerShard`` training rows.
+weighted by their rows.  Small tables are cut into several shards too, so the method is the same
+at every size.  Boosting is sequential, so a fit that synchronises the cluster at every tree level
+pays thousands of job starts; this one pays one.  The price is one more ensemble to keep and to
+score with for every ``rowsPerShard`` training rows; ensembles stay in a table (``tree_tables``).
 
 Columns are binned into numbered slots: one per category, one per quantile bin of a number.
 A split is named by one slot.  A category's slot sends its own rows to the right, which is
@@ -16,20 +17,20 @@ of its own goes left at every split on that column; without training rows, predi
 
 from __future__ import annotations
 
-import posixpath
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quintal.models.tree_tables import TreeParams, TreeTableModel, shard_count, stored_parts
+
 ENSEMBLE_SCHEMA = "rows long, base double, splits binary, leaves binary"
 
 
@@ -134,11 +135,6 @@ def ensemble_values(rows: np.ndarray, slots: Slots, base: float, splits: np.ndar
     return out
 
 
-class TreeParams(HasInputCols, HasLabelCol, HasPredictionCol):
-    numericCols = Param(Params._dummy(), "numericCols", "number columns; inputCols holds category indices",
-                        TypeConverters.toListString)
-
-
 class BoostedTrees(Estimator, TreeParams):
     """``inputCols`` are category indices with nominal metadata, as ``RareCategoryIndexer`` makes them."""
 
@@ -159,7 +155,7 @@ class BoostedTrees(Estimator, TreeParams):
                           F.col(self.getLabelCol()).cast("double").alias("__label"))
         cuts = typed.approxQuantile(numbers, [i / s.max_bins for i in range(s.max_bins)], 0.1 / s.max_bins)
         slots = Slots([df.schema[c].metadata["ml_attr"]["num_vals"] for c in categories], [sorted(set(c)) for c in cuts])
-        shards = max(1, -(-typed.count() // self.rows_per_shard))
+        shards = shard_count(typed.count(), self.rows_per_shard)
 
         def fit_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             parts = [b for b in batches if len(b)]
@@ -174,57 +170,22 @@ class BoostedTrees(Estimator, TreeParams):
                 feature_sampling=s.feature_sampling, penalty=s.l2_leaf_penalty, seed=s.seed)
             yield pd.DataFrame({"rows": [len(label)], "base": [base], "splits": [splits.tobytes()], "leaves": [leaves.tobytes()]})
 
-        ensembles = [tuple(r) for r in typed.repartition(shards).mapInPandas(fit_shard, ENSEMBLE_SCHEMA).collect()]
-        model = BoostedTreesModel(slots, ensembles, s.n_trees)
+        model = BoostedTreesModel(stored_parts(typed.repartition(shards).mapInPandas(fit_shard, ENSEMBLE_SCHEMA)))
+        model._set(slots=json.dumps([slots.widths, slots.edges]), trees=s.n_trees)
         return model._set(inputCols=categories, numericCols=numbers, predictionCol=self.getPredictionCol())
 
 
-class BoostedTreesModel(Model, TreeParams, MLWritable, MLReadable):
-    def __init__(self, slots: Slots | None = None, ensembles: list | None = None, trees: int = 0):
-        super().__init__()
-        self._setDefault(predictionCol="prediction")
-        self.slots, self.ensembles, self.trees = slots, ensembles, trees
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        slots, ensembles, trees = self.slots, self.ensembles, self.trees
-
-        @F.pandas_udf("double")
-        def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            fitted = [(n, base, np.frombuffer(s, np.int32).reshape(trees, -1), np.frombuffer(v).reshape(trees, -1))
-                      for n, base, s, v in ensembles]
-            total = sum(n for n, *_ in fitted)
-            for columns in batches:
-                rows = slots.of([c.to_numpy() for c in columns])
-                value = sum((n / total * ensemble_values(rows, slots, *e) for n, *e in fitted), np.zeros(rows.shape[1]))
-                yield pd.Series(value if fitted else np.full(rows.shape[1], np.nan))
-
-        numbers = [F.col(c).cast("double") for c in self.getOrDefault(self.numericCols)]
-        return df.withColumn(self.getPredictionCol(), predict(*self.getInputCols(), *numbers))
-
-    def write(self) -> "_Writer":
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> "_Reader":
-        return _Reader(cls)
-
-
-class _Writer(DefaultParamsWriter):
-    """Params as usual, and the slots and one row per shard's ensemble as Parquet beside them."""
-
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        model, spark = self.instance, SparkSession.getActiveSession()
-        spark.createDataFrame(model.ensembles, ENSEMBLE_SCHEMA).write.parquet(posixpath.join(path, "ensembles"))
-        spark.createDataFrame([(model.slots.widths, model.slots.edges, model.trees)],
-                              "widths array<int>, edges array<array<double>>, trees int"
-                              ).write.parquet(posixpath.join(path, "slots"))
-
-
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> BoostedTreesModel:
-        model, spark = super().load(path), SparkSession.getActiveSession()
-        row = spark.read.parquet(posixpath.join(path, "slots")).first()
-        model.slots, model.trees = Slots(list(row["widths"]), [list(e) for e in row["edges"]]), row["trees"]
-        model.ensembles = [tuple(r) for r in spark.read.parquet(posixpath.join(path, "ensembles")).collect()]
-        return model
+class BoostedTreesModel(TreeTableModel):
+    """Each part is the ensemble of one shard."""
+
+    slots = Param(Params._dummy(), "slots", "JSON: categories' widths and numbers' bin edges", TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "trees of each ensemble", TypeConverters.toInt)
+
+    def part_values(self):
+        slots, trees = Slots(*json.loads(self.getOrDefault(self.slots))), self.getOrDefault(self.trees)
+
+        def values(ensemble: dict, columns: list[np.ndarray]) -> np.ndarray:
+            return ensemble_values(slots.of(columns), slots, ensemble["base"], np.frombuffer(ensemble["splits"], np.int32).reshape(trees, -1),
+                                   np.frombuffer(ensemble["leaves"]).reshape(trees, -1))
+
+        return values

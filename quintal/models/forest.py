@@ -4,6 +4,7 @@ Spark spreads the training rows evenly over shards of bounded size.  A task draw
 samples of its shard and grows a few trees on them, level by level, until no split helps, so
 depth has no limit and no job waits for a tree level.  The forest's trees are shared out over
 the shards, at least one to each; a prediction is their mean, weighted by their shards' rows.
+Fully grown trees have about a node per training row, so they stay in a table (``tree_tables``).
 
 Every split considers all columns: one category against the rest, or a number against any
 value between two neighbours.
@@ -14,19 +15,17 @@ of its own is never taken apart from the rest; without training rows, prediction
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext, keyword_only
-from pyspark.ml import Estimator, Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quintal.functions.frames import union_all
-from quintal.models.boosting import TreeParams
+from quintal.models.tree_tables import TreeParams, TreeTableModel, shard_count, stored_parts
 
 TREES_PER_TASK = 25
 TREE_SCHEMA = "rows long, columns binary, values binary, children binary"
@@ -137,7 +136,7 @@ class DeepForest(Estimator, TreeParams):
         seed, min_rows = self.seed, self.min_rows
         typed = df.select(*categories, *[F.col(c).cast("double") for c in numbers],
                           F.col(self.getLabelCol()).cast("double").alias("__label"))
-        shards = max(1, -(-typed.count() // self.rows_per_shard))
+        shards = shard_count(typed.count(), self.rows_per_shard)
         per_shard = -(-self.trees // shards)
         shares = [min(TREES_PER_TASK, per_shard - done) for done in range(0, per_shard, TREES_PER_TASK)]
 
@@ -158,52 +157,18 @@ class DeepForest(Estimator, TreeParams):
 
         # Each share of the trees gets its own copy of the shards, so tasks grow them side by side.
         copies = union_all([typed.withColumn("__trees", F.lit(n)).repartition(shards) for n in shares])
-        model = DeepForestModel([tuple(r) for r in copies.mapInPandas(fit_share, TREE_SCHEMA).collect()])
+        model = DeepForestModel(stored_parts(copies.mapInPandas(fit_share, TREE_SCHEMA)))
         return model._set(inputCols=categories, numericCols=numbers, predictionCol=self.getPredictionCol())
 
 
-class DeepForestModel(Model, TreeParams, MLWritable, MLReadable):
-    def __init__(self, trees: list | None = None):
-        super().__init__()
-        self._setDefault(predictionCol="prediction")
-        self.trees = trees
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        trees, n_categorical = self.trees, len(self.getInputCols())
-
-        @F.pandas_udf("double")
-        def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            total = sum(n for n, *_ in trees)
-            for series in batches:
-                columns = np.stack([_finite(c.to_numpy()) for c in series])
-                out = np.full(columns.shape[1], 0.0 if trees else np.nan)
-                for n, column, value, child in trees:
-                    out += n / total * tree_values(columns, n_categorical, np.frombuffer(column, np.int16),
-                                                   np.frombuffer(value), np.frombuffer(child, np.int32))
-                yield pd.Series(out)
-
-        numbers = [F.col(c).cast("double") for c in self.getOrDefault(self.numericCols)]
-        return df.withColumn(self.getPredictionCol(), predict(*self.getInputCols(), *numbers))
-
-    def write(self) -> "_Writer":
-        return _Writer(self)
-
-    @classmethod
-    def read(cls) -> "_Reader":
-        return _Reader(cls)
-
-
-class _Writer(DefaultParamsWriter):
-    """Params as usual, and one row per tree as Parquet beside them."""
+class DeepForestModel(TreeTableModel):
+    """Each part is one tree."""
 
-    def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        spark = SparkSession.getActiveSession()
-        spark.createDataFrame(self.instance.trees, TREE_SCHEMA).write.parquet(posixpath.join(path, "trees"))
+    def part_values(self):
+        n_categorical = len(self.getInputCols())
 
+        def values(tree: dict, columns: list[np.ndarray]) -> np.ndarray:
+            return tree_values(np.stack([_finite(c) for c in columns]), n_categorical, np.frombuffer(tree["columns"], np.int16),
+                               np.frombuffer(tree["values"]), np.frombuffer(tree["children"], np.int32))
 
-class _Reader(DefaultParamsReader):
-    def load(self, path: str) -> DeepForestModel:
-        model, spark = super().load(path), SparkSession.getActiveSession()
-        model.trees = [tuple(r) for r in spark.read.parquet(posixpath.join(path, "trees")).collect()]
-        return model
+        return values

@@ -46,7 +46,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 # Version of the stored pipelines; raise it when a stage changes what it computes,
 # so fits stored by an older version are not reused.
-FIT_FORMAT = 4
+FIT_FORMAT = 6
 
 # Fitted models already loaded in this process, by store digest (most recent last).
 _LOADED: "OrderedDict[str, PipelineModel]" = OrderedDict()

@@ -9,8 +9,10 @@ the setting is missing it raises, and callers (tests, local runs) set it first.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -61,3 +63,8 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new path for each run, so a later run leaves the files of earlier results alone."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder and the folder's path in it, for tasks that read files themselves."""
+    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", folder))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from quintal.config import GradientBoostingSettings
-from quintal.models.boosting import BoostedTrees
+from quintal.models.boosting import BoostedTrees, Slots, ensemble_values, fit_ensemble
 from quintal.models.features import RareCategoryIndexer
 
 ONE_STUMP = GradientBoostingSettings(max_depth=1, learning_rate=0.5, n_trees=1, row_sampling=1.0, feature_sampling=1.0,
@@ -24,21 +24,34 @@ def _predicted(model, df):
     return [r["prediction"] for r in model.transform(df).orderBy("id").collect()]
 
 
-def test_one_stump_on_a_number_has_penalised_leaves(spark):
-    df = spark.createDataFrame([(i, "a", float(i), 0.0 if i < 4 else 8.0) for i in range(8)],
-                               "id int, kind string, x double, label double")
+def _one_stump(kinds, x, label):
+    """A function that scores rows with one stump fitted on these rows in one shard; kinds a, b and c have indices 0 to 2."""
+    slots = Slots([4], [[k + 0.5 for k in range(7)]])
+    columns = [np.array([float("abc".find(k) % 4) for k in kinds]), np.array(x, float)]
+    fitted = fit_ensemble(slots.of(columns), np.array(label, float), slots, trees=1, depth=1, rate=0.5, row_sampling=1.0,
+                          feature_sampling=1.0, penalty=1.0, seed=1)
+    return lambda rows: ensemble_values(slots.of([np.array([float("abc".find(k) % 4) for k, _ in rows]), np.array([v for _, v in rows], float)]),
+                                        slots, *fitted).tolist()
+
+
+def test_one_stump_on_a_number_has_penalised_leaves():
+    stump = _one_stump("a" * 8, range(8), [0.0] * 4 + [8.0] * 4)
     # Mean 4, residuals -4 and +4, four rows a leaf: 4 -+ 0.5 * 16 / (4 + 1).
-    assert _predicted(_fit(df, ONE_STUMP), df) == pytest.approx([2.4] * 4 + [5.6] * 4)
+    assert stump([("a", k) for k in range(8)]) == pytest.approx([2.4] * 4 + [5.6] * 4)
+
+
+def test_one_stump_takes_a_single_category_apart():
+    stump = _one_stump("abc" * 4, [1.0] * 12, [0.0, 9.0, 0.0] * 4)
+    own, other = 3 + 0.5 * 24 / 5, 3 - 0.5 * 24 / 9
+    assert stump([("a", 1), ("b", 1), ("c", 1), ("z", float("nan"))]) == pytest.approx([other, own, other, other])
 
 
-def test_one_stump_takes_a_single_category_apart(spark):
-    kinds = ["a", "b", "c"] * 4
-    df = spark.createDataFrame([(i, k, 1.0, 9.0 if k == "b" else 0.0) for i, k in enumerate(kinds)],
-                               "id int, kind string, x double, label double")
-    got = dict(zip(kinds, _predicted(_fit(df, ONE_STUMP), df)))
-    assert got["b"] == pytest.approx(3 + 0.5 * 24 / 5) and got["a"] == got["c"] == pytest.approx(3 - 0.5 * 24 / 9)
-    unseen = spark.createDataFrame([(0, "z", None), (1, None, 5.0)], "id int, kind string, x double")
-    assert _predicted(_fit(df, ONE_STUMP), unseen) == pytest.approx([got["a"]] * 2)
+def test_small_tables_are_fitted_on_several_shards_too(spark):
+    df = spark.createDataFrame([(i, "a", float(i), 5.0) for i in range(40)], "id int, kind string, x double, label double")
+    model = _fit(df, ONE_STUMP)
+    sizes = [r["rows"] for r in model.stages[-1].parts().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 40 and max(sizes) < 15
+    assert _predicted(model, df) == pytest.approx([5.0] * 40)
 
 
 def test_every_row_trains_exactly_one_shard(spark):
@@ -47,7 +60,7 @@ def test_every_row_trains_exactly_one_shard(spark):
     df = spark.createDataFrame(rows, "id int, kind string, x double, label double").repartition(3)
     settings = GradientBoostingSettings(max_depth=3, learning_rate=0.2, n_trees=40)
     model = _fit(df, settings, rows_per_shard=200)
-    sizes = [e[0] for e in model.stages[-1].ensembles]
+    sizes = [r["rows"] for r in model.stages[-1].parts().collect()]
     assert len(sizes) == 5 and sum(sizes) == 900 and max(sizes) < 250
     error = np.abs(np.array(_predicted(model, df)) - [r[3] for r in rows]).mean()
     assert error < 0.6

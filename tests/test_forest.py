@@ -46,10 +46,11 @@ def _predicted(model, df):
 
 def test_shards_share_the_trees_and_a_stored_forest_predicts_the_same(spark, tmp_path):
     rng = np.random.default_rng(5)
-    rows = [(i, "ab"[i % 2], float(x), float(3 * x + i % 2)) for i, x in enumerate(rng.uniform(0, 10, 900))]
+    rows = [(i, "ab"[i % 2], float(x), float(3 * x + i % 2)) for i, x in enumerate(rng.uniform(0, 10, 2000))]
     df = spark.createDataFrame(rows, "id int, kind string, x double, label double").repartition(3)
     model = _pipeline(trees=60, rowsPerShard=500).fit(df)
-    assert [r for r, *_ in model.stages[-1].trees] == [450] * 60
+    sizes = [r["rows"] for r in model.stages[-1].parts().collect()]
+    assert len(sizes) == 60 and all(abs(n - 500) < 6 for n in sizes)
     got = _predicted(model, df)
     assert np.abs(np.array(got) - [r[3] for r in rows]).mean() < 0.2
     model.write().save(str(tmp_path / "forest"))
