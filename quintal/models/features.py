@@ -20,7 +20,7 @@ import json
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -87,23 +87,17 @@ class RareCategoryIndexerModel(Model, _RareParams, DefaultParamsReadable, Defaul
         return len(v["own"]) + (1 if v["infrequent"] else 0)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        vocab = self.vocab()
-        out = {}
+        vocab, text = self.vocab(), "__text"
         for c, o in zip(self.getInputCols(), self.getOutputCols()):
             own = vocab[c]["own"]
-            k = len(own)
-            # Own categories take 0..k-1.  Everything else takes slot k: the shared
-            # slot when training had rare categories, else the slot OneHotEncoder
-            # drops (dropLast), which gives all zeros.
-            num_values = k + 2 if vocab[c]["infrequent"] else k + 1
-            pairs = []
-            for i, cat in enumerate(own):
-                pairs += [F.lit(cat), F.lit(float(i))]
-            text = F.col(c).cast("string")
-            idx = F.lit(float(k)) if not pairs else F.coalesce(F.try_element_at(F.create_map(*pairs), text), F.lit(float(k)))
-            meta = {"ml_attr": {"type": "nominal", "name": o, "num_vals": num_values}}
-            out[o] = idx.alias(o, metadata=meta)
-        return df.withColumns(out)
+            # Own categories take 0..k-1 by a hashed lookup.  Everything else takes slot k: the
+            # shared slot when training had rare categories, else the slot OneHotEncoder drops
+            # (dropLast), which gives all zeros.
+            lookup = StringIndexerModel.from_labels(own, inputCol=text, outputCol=o, handleInvalid="keep")
+            df = lookup.transform(df.withColumn(text, F.col(c).cast("string"))).drop(text)
+            slots = len(own) + (2 if vocab[c]["infrequent"] else 1)
+            df = df.withMetadata(o, {"ml_attr": {"type": "nominal", "name": o, "num_vals": slots}})
+        return df
 
 
 class _ScaleParams(HasInputCols, HasOutputCols):

@@ -14,12 +14,12 @@ import posixpath
 import threading
 from collections import OrderedDict
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quintal.session import work_path
+from quintal.sources.tables import read_text, write_text
 
 
 def fingerprint(df: DataFrame) -> dict:
@@ -32,18 +32,6 @@ def fingerprint(df: DataFrame) -> dict:
     return {"rows": int(row["n"]), "hash": str(row["h"])}
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(path).collect()
-    except AnalysisException:  # nothing is stored there
-        return None
-    return "\n".join(r["value"] for r in rows)
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
-
-
 # Version of the stored pipelines; raise it when a stage changes what it computes,
 # so fits stored by an older version are not reused.
 FIT_FORMAT = 6
@@ -85,7 +73,7 @@ def fit_cached(spark: SparkSession, key: dict, pipeline: Pipeline, train: DataFr
 
 def _fit_cached(spark: SparkSession, digest: str, fp: dict, pipeline: Pipeline, train: DataFrame, store: str) -> PipelineModel:
     base = work_path(spark, store, digest)
-    stored = _read_text(spark, posixpath.join(base, "fingerprint"))
+    stored = read_text(spark, posixpath.join(base, "fingerprint"))
     if stored is not None and json.loads(stored) == fp:
         try:
             return PipelineModel.load(posixpath.join(base, "model"))
@@ -93,5 +81,5 @@ def _fit_cached(spark: SparkSession, digest: str, fp: dict, pipeline: Pipeline,
             pass
     model = pipeline.fit(train)
     model.write().overwrite().save(posixpath.join(base, "model"))
-    _write_text(spark, posixpath.join(base, "fingerprint"), json.dumps(fp))
+    write_text(spark, posixpath.join(base, "fingerprint"), json.dumps(fp))
     return model

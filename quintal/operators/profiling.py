@@ -341,22 +341,23 @@ def extreme_rows(processed: DataFrame, k: int = 20, low_unit_k: int = 30, low_un
     ident = [F.asc(c) for c in S.ROW_IDENTITY]
     cols = [*S.ROW_IDENTITY, "declared_value", "built_area", "value_per_m2"]
     specs = [
-        ("lowest_value", "declared_value", True, k, None),
-        ("highest_value", "declared_value", False, k, None),
-        ("lowest_area", "built_area", True, k, None),
-        ("highest_area", "built_area", False, k, None),
-        ("lowest_unit_value", "value_per_m2", True, k, None),
-        ("highest_unit_value", "value_per_m2", False, k, None),
-        ("under_1000_unit_value", "value_per_m2", True, low_unit_k, low_unit_limit),
+        ("lowest_value", "declared_value", True, k),
+        ("highest_value", "declared_value", False, k),
+        ("lowest_area", "built_area", True, k),
+        ("highest_area", "built_area", False, k),
+        ("highest_unit_value", "value_per_m2", False, k),
+        ("unit_value", "value_per_m2", True, max(k, low_unit_k)),
     ]
     parts = []
-    for name, key, asc, n, below in specs:
-        rows = processed.where(not_nan(F.col(key)))
-        if below is not None:
-            rows = rows.where(F.col(key) < F.lit(below))
+    for name, key, asc, n in specs:
         order = [F.asc(key) if asc else F.desc(key)] + ident
-        ranked = _ranked_top(rows.select(*cols), order, n)
+        ranked = _ranked_top(processed.where(not_nan(F.col(key))).select(*cols), order, n)
         parts.append(ranked.select(F.lit(name).alias("ranking"), "rank", *cols))
+    # The lowest unit values serve two rankings.
+    both = F.array(
+        F.when(F.col("rank") <= k, F.lit("lowest_unit_value")),
+        F.when((F.col("rank") <= low_unit_k) & (F.col("value_per_m2") < low_unit_limit), F.lit("under_1000_unit_value")))
+    parts.append(parts.pop().select(F.explode(F.array_compact(both)).alias("ranking"), "rank", *cols))
     return union_all(parts)
 
 

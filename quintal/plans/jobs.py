@@ -32,8 +32,14 @@ def interim(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_transfers(spark, folder)
 
 
+def stored_processed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored processed table with its period column; built when missing or outdated."""
+    source = tables.table_path(folder, "transfers")
+    return processed_table.current_processed(spark, source, interim(spark, folder), work_path(spark, "processed", _folder_key(folder)), CFG)
+
+
 def processed(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.processed_rows(interim(spark, folder), CFG)
+    return stored_processed(spark, folder).drop(processed_table.PERIOD)
 
 
 def valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,8 @@ def valid_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_range_scan(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.date_range(processed(spark, folder), CFG.year_start, CFG.month_start(12))
+    rows = stored_processed(spark, folder)
+    return tables.date_range(rows, CFG.year_start, CFG.month_start(12), partition_column=processed_table.PERIOD).drop(processed_table.PERIOD)
 
 
 # -- market -------------------------------------------------------------------
@@ -242,7 +249,7 @@ def interim_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def processed_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return gates.processed_gate(processed(spark, folder), CFG)
+    return gates.processed_gate(cleaning.processed_rows(interim(spark, folder), CFG), CFG)
 
 
 def feature_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,6 +548,17 @@ def build_processed(spark: SparkSession, folder: str) -> DataFrame:
     return processed_table.read_processed(spark, base)
 
 
+def processed_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed table after the sheets of the last two months were added to that of the first ten.
+
+    Only the transaction periods that the added sheets touch are built anew.
+    """
+    table, rows = fresh_path(spark, "refresh", _folder_key(folder)), interim(spark, folder)
+    processed_table.build_processed(spark, rows.where(F.col("source_month") <= 10), table, CFG)
+    processed_table.refresh_processed(spark, rows, table, CFG)
+    return processed_table.read_processed(spark, table)
+
+
 def apartment_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.apartment_profile_report(interim(spark, folder), CFG)
 

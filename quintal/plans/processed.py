@@ -10,6 +10,7 @@ periods that new, changed or removed sheets touch.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quintal import schema as S
 from quintal.config import DEFAULT_CONFIG, StudyConfig
 from quintal.operators import cleaning, gates
-from quintal.sources.tables import write_table
+from quintal.sources.tables import read_text, write_table, write_text
 
 PERIOD = "transaction_period"
 
@@ -26,6 +27,23 @@ def _with_period(df: DataFrame) -> DataFrame:
     return df.withColumn(PERIOD, (F.year("transaction_date") * 100 + F.month("transaction_date")).cast("int"))
 
 
+def current_processed(spark: SparkSession, source: str, interim: DataFrame, folder: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stored processed table of the filings in ``source``, built first when those files are new or changed.
+
+    Each build goes to a folder of its own under ``folder``, so frames over an earlier one stay readable.
+    The table keeps its period column, by which date ranges leave whole folders out.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")
+    stamp = files.agg(F.count(F.lit(1)).alias("files"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("hash")).first()
+    pointer = posixpath.join(folder, f"current-{stamp['files']}-{stamp['hash']}")
+    table = read_text(spark, pointer)
+    if table is None:
+        table = posixpath.join(folder, uuid.uuid4().hex)
+        build_processed(spark, interim, table, cfg)
+        write_text(spark, pointer, table)
+    return spark.read.schema(_with_period(interim.sparkSession.createDataFrame([], S.PROCESSED_SCHEMA)).schema).parquet(_paths(table)["table"])
+
+
 def sheet_fingerprints(interim: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in S.INTERIM_COLUMNS]
     return interim.groupBy("source_file", "source_sheet").agg(

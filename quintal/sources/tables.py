@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,3 +89,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple = (), mode: str =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text stored with ``write_text``, None if there is none."""
+    try:
+        rows = spark.read.text(path).collect()
+    except AnalysisException:  # nothing is stored there
+        return None
+    return "\n".join(r["value"] for r in rows)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

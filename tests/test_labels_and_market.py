@@ -11,13 +11,13 @@ from quintal.operators import market
 
 
 def test_pattern_labels(spark):
-    rows = [(22, "RESIDENCIAL VERTICAL"), (22, "  RESIDENCIAL VERTICAL\t"), (44, "COMERCIAL VERTICAL"), (22, None), (26, "OUTRO PADRÃO"), (-7, ""), (29, "X")]
+    rows = [(22, "RESIDENCIAL VERTICAL"), (13, "\u00a0GALPÃO\n"), (31, "LOJA DE RUA"), (22, None), (26, "OUTRO PADRÃO"), (-7, ""), (29, "X")]
     df = spark.createDataFrame(rows, "pattern_code long, pattern_description string")
     got = [r[0] for r in df.select(pattern_label(F.col("pattern_code"), F.col("pattern_description"))).collect()]
     assert got == [
         "22 — Padrão C — RESIDENCIAL VERTICAL",
-        "22 — Padrão C — RESIDENCIAL VERTICAL",
-        "44 — Padrão E — COMERCIAL VERTICAL",
+        "13 — Padrão D — GALPÃO",
+        "31 — Padrão B — LOJA DE RUA",
         "22 — Padrão C",
         "26 — OUTRO PADRÃO",
         "-7 — Padrão D",

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
 
 from quintal.config import GradientBoostingSettings
 from quintal.models import production
@@ -19,7 +23,7 @@ def _sales(spark, price):
 
 
 def test_changed_rows_of_equal_count_outdate_the_published_model(spark):
-    name = "stamp-test"
+    name = f"test-{uuid.uuid4().hex}"
     rows = _sales(spark, 5000.0)
     assert not production.is_current(spark, rows, name, TINY)
     production.production_fit(spark, rows, None, settings=TINY, name=name)
@@ -34,3 +38,25 @@ def test_a_result_can_be_read_after_the_job_ran_again(spark, sf001):
     first = jobs.build_processed(spark, sf001)
     second = jobs.build_processed(spark, sf001)
     assert first.count() == second.count() > 0
+
+
+def test_batch_scoring_keeps_all_rows_beside_their_predictions(spark):
+    name = f"test-{uuid.uuid4().hex}"
+    rows = _sales(spark, 5000.0).withColumn("declared_value", F.lit(700_000.0))
+    production.production_fit(spark, rows, None, settings=TINY, name=name)
+    odd = rows.limit(3).withColumn("postal_prefix", F.lit("9999")).withColumn("declared_value", F.lit(None).cast("double"))
+    scored = production.batch_score(production.load_model(spark, name), rows.unionByName(odd)).collect()
+    assert len(scored) == 43 and {r["declared_value"] for r in scored} == {700_000.0, None}
+    # Equal prices leave nothing to learn but their level.
+    assert all(r["prediction"] == pytest.approx(700_000.0) for r in scored)
+
+
+def test_a_refreshed_table_can_be_read_after_the_next_refresh(spark, sf001):
+    first = jobs.processed_partition_refresh(spark, sf001)
+    second = jobs.processed_partition_refresh(spark, sf001)
+    assert first.count() == second.count() > 0
+
+
+def test_date_ranges_leave_out_whole_folders_of_the_stored_table(spark, sf001):
+    plan = jobs.date_range_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(transaction_period" in plan and "PushedFilters: [IsNotNull(transaction_date)" in plan
