@@ -172,7 +172,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, fewest_words
         key, "n_features", "weight", (F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))).alias("score"),
         (F.col("n_words") >= fewest_words).alias("eligible"))
     order = [F.desc("eligible"), F.desc("score"), F.asc_nulls_last(key)]
-    ranked = stored(numbered(scored, order, "place"), "ranked-documents")
+    ranked = stored(numbered(stored(scored, "scores"), order, "place"), "ranked-documents")
     drawn = ranked.where("eligible").count() * percent // 100
     return ranked.select(key, "n_features", "weight", "score", F.when(F.col("place") <= drawn, F.col("place")).alias("rank"))
 

@@ -1,10 +1,10 @@
 """Byte-pair encoding as a streaming transducer with bounded lookahead, and its decoder.
 
 Merging a longer text can change only the last few tokens of what was read before.
-``MergeTable.lookahead`` derives from the merge list how many symbols that can reach, so
-``Transducer`` gives out a token as soon as that many symbols have followed it and keeps a
-buffer of constant size however long the text is.  ``TextDecoder`` turns ids back into text
-one at a time and holds back at most the bytes of one unfinished character.
+``MergeTable.lookahead`` derives from the merge list how many symbols behind each token can
+still change it, so ``Transducer`` gives out a token as soon as that many have followed it and
+keeps a buffer of constant size however long the text is.  ``TextDecoder`` turns ids back into
+text one at a time and holds back at most the bytes of one unfinished character.
 
 ``Codec`` reads the JSON definition of a tokenizer that splits text at white space, works on
 bytes and may mark word ends, and gives the ids and the text that the ``tokenizers``
@@ -22,7 +22,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -34,6 +34,9 @@ from quintal.llm.common import read_table, texts
 from quintal.llm.word_ids import byte_alphabet, default_tokenizer
 
 _NEVER = 1 << 60
+#: Characters of text handled at a time, and of the longest word that is remembered.
+_STRETCH, _LONG_WORD = 1 << 16, 64
+_GAP = regex.compile("[ \n]")
 #: Unicode white space; control characters 1C to 1F are not part of it.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 
@@ -48,9 +51,9 @@ class MergeTable:
     def length(self, symbol: str) -> int:
         return len(symbol.removesuffix(self.suffix)) if self.suffix else len(symbol)
 
-    @property
-    def lookahead(self) -> int:
-        """Symbols behind a token that can still change it.
+    @cached_property
+    def lookahead(self) -> dict[str, int]:
+        """For each token, how many symbols behind it can still change it; 0 if it isn't listed.
 
         A merge (u, v) fails if v first joins its right neighbour by an earlier merge, which in
         turn needs that neighbour whole, and so on with ever earlier merges.  ``steal[v]`` is how
@@ -63,7 +66,7 @@ class MergeTable:
             reach = max(steal.get(v, 0), whole.get(v, 0), whole.get(u, 0) - self.length(v))
             whole[u + v] = max(whole.get(u + v, 0), reach)
             steal[u] = max(steal.get(u, 0), self.length(v) + reach)
-        return max([0, *steal.values(), *whole.values()])
+        return {t: max(steal.get(t, 0), whole.get(t, 0)) for t in {*steal, *whole}}
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Join the neighbours of the best rank, leftmost first, until no merge applies."""
@@ -81,22 +84,25 @@ class MergeTable:
 
 
 class Transducer:
-    """Feeds on the characters of one word and gives out tokens once nothing can change them."""
+    """Feeds on the characters of one word and gives out tokens once nothing can change them.
 
-    def __init__(self, table: MergeTable, lookahead: int, block: int = 256):
-        self.table, self.wait, self.block = table, lookahead + 1, block
+    The last character may close the word, which makes it another symbol, so it always waits.
+    """
+
+    def __init__(self, table: MergeTable, block: int = 32):
+        self.table, self.block = table, block
         self.pending = ""
 
     def feed(self, characters: str) -> Iterator[str]:
         for at in range(0, len(characters), self.block):
             self.pending += characters[at:at + self.block]
-            if len(self.pending) >= self.wait + self.block:
+            if len(self.pending) > self.block:
                 yield from self._settled()
 
     def _settled(self) -> Iterator[str]:
-        end, most = 0, len(self.pending) - self.wait
+        end, most, needed = 0, len(self.pending) - 1, self.table.lookahead.get
         for token in self.table.merge(list(self.pending)):
-            if end + len(token) > most:
+            if end + len(token) + needed(token, 0) > most:
                 break
             end += len(token)
             yield token
@@ -136,7 +142,6 @@ class Codec:
         model, self.letters = made["model"], byte_alphabet()
         self.vocabulary = model["vocab"]
         self.table = MergeTable(map(tuple, model["merges"]), model["end_of_word_suffix"] or "")
-        self.lookahead = self.table.lookahead
         self.special = {x["content"]: x["id"] for x in made["added_tokens"]}
         self.named = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         split = next(x for x in made["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split")
@@ -164,7 +169,7 @@ class Codec:
             plain = word[begin:match.start() if match else len(word)]
             if not plain.isascii():  # sigma has one lower-case form here, also at the end of a word
                 plain = unicodedata.normalize("NFC", plain).replace("Σ", "σ")
-            yield from self.parts.findall(plain.lower())
+            yield from (found[0] for found in self.parts.finditer(plain.lower()))
             if match:
                 yield match[0]
                 begin = match.end()
@@ -174,12 +179,8 @@ class Codec:
             yield self.special[part]
             return
         spelled = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
-        if len(spelled) <= self.lookahead:  # nothing to give out before the end
-            tokens = self.table.merge([*spelled[:-1], spelled[-1] + self.table.suffix])
-        else:
-            stream = Transducer(self.table, self.lookahead)
-            tokens = chain(stream.feed(spelled), stream.close())
-        for token in tokens:
+        stream = Transducer(self.table)
+        for token in chain(stream.feed(spelled), stream.close()):
             yield self.vocabulary[token]
 
     def encode(self, text: str) -> Iterator[int]:
@@ -194,14 +195,15 @@ class Codec:
     def _remember(self, known: dict, text: str, made: tuple) -> tuple:
         if len(known) >= self.most_words:
             known.clear()
-        if len(text) <= 64:
-            known[text] = made
+        known[text] = made
         return made
 
     def _part(self, part: str) -> tuple[int, bytes, bytes]:
         ids = list(self._tokens(part))
-        made = len(ids), b" " + " ".join(map(str, ids)).encode(), self.separator + self.decode(ids).encode()
-        return self._remember(self.known_parts, part, made)
+        return self._remember(self.known_parts, part, self._written(ids, self.separator + self.decode(ids).encode()))
+
+    def _written(self, ids: list[int], decoded: bytes) -> tuple[int, bytes, bytes]:
+        return len(ids), b"".join([b" %d" % i for i in ids]), decoded
 
     def _word(self, word: str) -> tuple[int, bytes, bytes]:
         known = self.known_parts.get
@@ -209,12 +211,43 @@ class Codec:
         made = parts[0] if len(parts) == 1 else (sum(x[0] for x in parts), b"".join(x[1] for x in parts), b"".join(x[2] for x in parts))
         return self._remember(self.known, word, made)
 
-    def round_trip(self, text: str) -> tuple[int, bytes, bytes]:
-        """How many ids, the ids as decimal text, and the UTF-8 bytes of the text they decode to."""
-        known = self.known.get
-        words = [known(word) or self._word(word) for word in text.replace("\n", " ").split(" ")]
-        ids, decoded = b"".join([w[1] for w in words]), b"".join([w[2] for w in words])
-        return sum([w[0] for w in words]), ids[1:], decoded[len(self.separator):]
+    def _long_word(self, word: str) -> Iterator[tuple[int, bytes, bytes]]:
+        """A word too long to remember, token by token."""
+        for part in self._parts(word):
+            decoder, lead = TextDecoder(self.pieces, self.separator), self.separator
+            for token in self._tokens(part):
+                yield self._written([token], lead + decoder.feed(token).encode())
+                lead = b""
+            yield 0, b"", decoder.close().encode()
+
+    def _stream(self, text: str) -> Iterator[tuple[int, bytes, bytes]]:
+        """How many ids, the ids as decimal text and the text they decode to, for a stretch of words at a time."""
+        known, begin = self.known.get, 0
+        while begin < len(text):
+            gap = _GAP.search(text, begin + _STRETCH)
+            end = gap.start() if gap else len(text)
+            words = text[begin:end].replace("\n", " ").split(" ")
+            begin = end + 1
+            if len(max(words, key=len)) > _LONG_WORD:
+                for word in words:
+                    yield from self._long_word(word) if len(word) > _LONG_WORD else [known(word) or self._word(word)]
+            else:
+                made = [known(word) or self._word(word) for word in words]
+                yield sum([w[0] for w in made]), b"".join([w[1] for w in made]), b"".join([w[2] for w in made])
+
+    def round_trip(self, text: str) -> tuple[int, str, str]:
+        """How many ids, and the SHA-256 of the ids as decimal text and of the UTF-8 text they decode to.
+
+        Both digests are fed as tokens appear, so memory doesn't grow with the text.
+        """
+        count, sums, skip = 0, (hashlib.sha256(), hashlib.sha256()), [1, len(self.separator)]
+        for n, *made in self._stream(text):
+            count += n
+            for k, piece in enumerate(made):
+                if piece:
+                    sums[k].update(piece[skip[k]:])
+                    skip[k] = 0
+        return count, sums[0].hexdigest(), sums[1].hexdigest()
 
 
 @lru_cache(maxsize=2)
@@ -248,9 +281,9 @@ def round_trip_digests(docs: DataFrame, tokenizer: str, key: str = "doc_id", tex
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trips = [codec(tokenizer).round_trip(x) for x in texts(batch, "text")]
-            sums = [[hashlib.sha256(x[k]).hexdigest() for x in trips] for k in (1, 2)]
+            kinds = pa.int64(), pa.string(), pa.string()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([x[0] for x in trips], pa.int64()), pa.array(sums[0], pa.string()), pa.array(sums[1], pa.string())],
+                [batch.column(0), *(pa.array([x[k] for x in trips], kind) for k, kind in enumerate(kinds))],
                 ["key", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return _mapped(docs, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string", key, text)

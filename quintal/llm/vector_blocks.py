@@ -1,8 +1,9 @@
 """Queries against all vectors, block by block.
 
-Vectors are packed into blocks of bounded size.  Every pair of a query block and a candidate
-block is one unit of work, so no task holds more than two blocks, and only the best of each
-pair leave the task.
+Candidate vectors stay where they are read: a task indexes a batch of them at a time.  The queries,
+a small share of all vectors, are written to the shared folder in blocks of bounded size, which
+every task reads one after another.  Only the best of each pair of blocks leave the task, so what
+is shuffled are ids and scores, never vectors.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 8192
+from quintal.llm.common import fresh_folder, open_folder
+
 QUERIES_PER_BLOCK = 1024
 
 
@@ -26,17 +30,30 @@ def finite_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embed
         F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
 
 
-def _packed(vectors: DataFrame, rows: int, name: str) -> DataFrame:
-    """One row for each block: its number, the width of its vectors, their ids and components."""
-    count = max(1, -(-vectors.count() // rows))
+def _store_queries(queries: DataFrame) -> str:
+    """Write the queries to a new folder, in blocks that share a width, and return it."""
+    count = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
 
     def pack(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("vec_id")
-        return pd.DataFrame({name: [group[0]], "width": [group[1]], f"{name}_ids": [frame["vec_id"].to_numpy("<i8").tobytes()],
-                             f"{name}_vectors": [np.stack(frame["vector"].to_numpy()).astype("<f8").tobytes()]})
+        return pd.DataFrame({"width": [group[1]], "ids": [frame["vec_id"].to_numpy("<i8").tobytes()],
+                             "vectors": [np.stack(frame["vector"].to_numpy()).astype("<f8").tobytes()]})
+
+    dealt = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("block"), F.size("vector").alias("width"))
+    folder = fresh_folder(queries.sparkSession, "query-vectors")
+    dealt.applyInPandas(pack, "width int, ids binary, vectors binary").write.parquet(folder)
+    return folder
 
-    dealt = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(name), F.size("vector").alias("width"))
-    return dealt.applyInPandas(pack, f"{name} long, width int, {name}_ids binary, {name}_vectors binary")
+
+def _query_blocks(folder: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids, vectors) of the stored queries, one block in memory at a time."""
+    files, root = open_folder(folder)
+    for name in sorted(f.path for f in files.get_file_info(fs.FileSelector(root)) if f.path.endswith(".parquet")):
+        with files.open_input_file(name) as source:
+            for batch in pq.ParquetFile(source).iter_batches(batch_size=1):
+                for row in batch.to_pylist():
+                    ids = np.frombuffer(row["ids"], "<i8")
+                    yield ids, np.frombuffer(row["vectors"], "<f8").reshape(len(ids), row["width"])
 
 
 def best_of_blocks(candidates: DataFrame, queries: DataFrame, prepare: Callable, search: Callable, most: int,
@@ -47,24 +64,22 @@ def best_of_blocks(candidates: DataFrame, queries: DataFrame, prepare: Callable,
     arrays (query_id, vec_id, score) with at least the best of the block.  Vectors of different
     widths aren't compared.
     """
+    folder = _store_queries(queries)
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, index, ids = None, None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                at = {name: batch.column(name)[row].as_py() for name in ("block", "width")}
-                if at != held:
-                    ids = np.frombuffer(batch.column("block_ids")[row].as_py(), "<i8")
-                    index = prepare(np.frombuffer(batch.column("block_vectors")[row].as_py(), "<f8").reshape(len(ids), -1))
-                    held = at
-                query_ids = np.frombuffer(batch.column("query_ids")[row].as_py(), "<i8")
-                queries = np.frombuffer(batch.column("query_vectors")[row].as_py(), "<f8").reshape(len(query_ids), -1)
-                found = search(index, ids, query_ids, queries)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
-
-    blocks = _packed(candidates, ROWS_PER_BLOCK, "block")
-    pairs = blocks.join(_packed(queries, QUERIES_PER_BLOCK, "query"), "width")
-    found = pairs.repartition("block", "width", "query").sortWithinPartitions("block", "width").mapInArrow(
-        work, f"query_id long, vec_id long, score {score_type}")
+            ids, vectors = batch.column(0).to_numpy(), batch.column(1)
+            widths, values = np.diff(vectors.offsets.to_numpy()), vectors.flatten().to_numpy()
+            blocks = {}
+            for width in np.unique(widths).tolist():
+                rows = widths == width
+                blocks[width] = prepare(values[np.repeat(rows, widths)].reshape(-1, width)), ids[rows]
+            for query_ids, block in _query_blocks(folder):
+                if block.shape[1] in blocks:
+                    found = search(*blocks[block.shape[1]], query_ids, block)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query_id", "vec_id", "score"])
+
+    found = candidates.select("vec_id", "vector").mapInArrow(work, f"query_id long, vec_id long, score {score_type}")
     score = F.col("score").asc() if ascending else F.col("score").desc()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(score, "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")

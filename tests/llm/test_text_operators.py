@@ -1,7 +1,9 @@
 """Text operators on small tables with odd rows.  All texts are made up for the tests."""
 
+import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -42,10 +44,27 @@ def test_lookahead_settles_tokens_of_endless_words():
     draw = np.random.default_rng(0)
     for _ in range(20):
         word = "".join(draw.choice(list("aeinrsth"), 1500))
-        stream = streaming_bpe.Transducer(table, table.lookahead, block=16)
+        stream = streaming_bpe.Transducer(table, block=int(draw.integers(1, 40)))
         assert [*stream.feed(word), *stream.close()] == table.merge([*word[:-1], word[-1] + "</w>"])
 
 
+def test_digests_are_fed_as_tokens_appear():
+    codec = streaming_bpe.codec(default_tokenizer())
+    library = Tokenizer.from_file(default_tokenizer())
+    for text in (LONG + "a" * 300 + " é漢" * 200, "漢" * 100 + "!?", "", " ", *(text or "" for _, text in ODD)):
+        ids = library.encode(text, add_special_tokens=False).ids
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        assert codec.round_trip(text) == (len(ids), *digests)
+    peaks = []
+    for times in (10, 100):
+        text = LONG * times
+        tracemalloc.start()
+        codec.round_trip(text)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_token_store_finds_every_document(spark, odd, expected):
     folder = fresh_folder(spark, "test-store")
     repeated = odd.union(odd.where("doc_id = 3"))
@@ -99,6 +118,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(of[i] == of[j] for i, x in enumerate(near) for j in x)
 
 
+def test_prefixes_are_shortened_until_enough_links_are_expected():
+    near = np.zeros(similar_texts.STEPS + 1)
+    assert similar_texts.prefix_length(near, similar_texts.DEPTH) == 5  # nothing known: 0.9997 of pairs at the threshold meet
+    near[-1] = 1000  # all but equal texts
+    assert similar_texts.prefix_length(near, similar_texts.DEPTH) == similar_texts.DEPTH
+    near[0] = 500
+    lengths = [similar_texts.prefix_length(near, n) for n in (8, 7, 6, 5)]
+    assert lengths == [6, 6, 6, 5]
+
+
 def test_copies_of_a_later_original_share_its_class(spark):
     words = [f"word{k}" for k in range(64)]
     copies = [" ".join("changed" if k == at else x for k, x in enumerate(words)) for at in (20, 40)]  # 0.71 alike
