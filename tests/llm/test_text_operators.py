@@ -188,6 +188,25 @@ def test_every_mention_of_a_name_is_replaced():
     assert "Weber" not in made and f"{last} said" in made and made.endswith(f"ask {first} {last}.") and count == 4
 
 
+def test_names_and_numbers_of_many_forms_are_replaced():
+    own = surrogates.Surrogates("k")  # all entities are made up for the test
+    found = ["Dr. Helena Costa", "John Smith", "DE89 3704 0044 0532 0130 00", "123-45-6789", "2001:db8::ff00:42:8329", "020 7946 0958", "Mrs Olivia Brown"]
+    made = [own.replace(f"By {x}, today.") for x in found]
+    assert all(count == 1 and not set(re.split("[ :-]", x)[-2:]) & set(re.split("[ ,:-]", text)) for x, (text, count) in zip(found, made))
+    account = re.search("DE[0-9 ]+", made[2][0])[0].strip().replace(" ", "")
+    assert int("".join(str(int(x, 36)) for x in account[4:] + account[:4])) % 97 == 1
+    women = surrogates.GIVEN_NAMES["latin", "f"]
+    assert re.search(r"Mrs (\w+)", made[6][0])[1] in women and re.search(r"Dr\. (\w+)", made[0][0])[1] in women
+    assert own.replace("It costs 12:30:45 or 10-20-30, says the City Council.")[1] == 0
+
+
+def test_no_text_is_its_own_surrogate_and_none_is_shared():
+    own = surrogates.Surrogates("k")
+    names = [a + b for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"] + ["A", "B", "E"]
+    made = [own.name(x) for x in names]
+    assert len(set(made)) == len(names) and not any(a == b for a, b in zip(names, made))
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts.similar_groups(empty).count() == 0
