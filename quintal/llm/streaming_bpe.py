@@ -36,7 +36,7 @@ from quintal.llm.word_ids import byte_alphabet, default_tokenizer
 _NEVER = 1 << 60
 #: Characters of text handled at a time, and of the longest word that is remembered.
 _STRETCH, _LONG_WORD = 1 << 16, 64
-_GAP, _LONG = regex.compile("[ \n]"), regex.compile(f"[^ \n]{{{_LONG_WORD + 1}}}")
+_GAP = regex.compile("[ \n]")
 #: Unicode white space; control characters 1C to 1F are not part of it.
 _WHITE = r"\t-\r \x85\xa0  -     　"
 
@@ -226,13 +226,13 @@ class Codec:
         while begin < len(text):
             gap = _GAP.search(text, begin + _STRETCH)
             end = gap.start() if gap else len(text)
-            words, long = text[begin:end].replace("\n", " ").split(" "), _LONG.search(text, begin, end)
+            words = text[begin:end].replace("\n", " ").split(" ")
             begin = end + 1
-            if long:
-                for word in words:
-                    yield from self._long_word(word) if len(word) > _LONG_WORD else [known(word) or self._word(word)]
+            made = [known(word) or self._word(word) if len(word) <= _LONG_WORD else None for word in words]
+            if None in made:
+                for word, one in zip(words, made):
+                    yield from [one] if one else self._long_word(word)
             else:
-                made = [known(word) or self._word(word) for word in words]
                 yield sum([w[0] for w in made]), b"".join([w[1] for w in made]), b"".join([w[2] for w in made])
 
     def round_trip(self, text: str) -> tuple[int, str, str]:
