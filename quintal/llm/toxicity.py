@@ -1,11 +1,11 @@
 """Toxicity scores that see through disguised words.
 
 Abusive words are often written with look-alike signs (``1d10t``), with gaps (``s c u m``) or
-with repeated letters (``looooser``).  Each such span is read as the output of a noisy channel:
+with repeated letters (``looooser``), with letters of other scripts, or with a star for a letter.  Each such span is read as the output of a noisy channel:
 a lattice of the letters every sign may stand for, dropped gaps and dropped repetitions.  The
 Viterbi algorithm finds the likeliest letters under a letter-trigram model of the corpus.  Letters
 that had gaps between them are then cut into the likeliest words, since any gap may have ended
-one, and the restored text is scored.
+one, and the restored text is scored.  A starred word becomes the commonest word that fits it.
 
 The score weighs how strongly the words, and the beginnings of words, lean towards documents
 marked toxic.  These leanings and the final logistic unit are fitted on a bounded sample of
@@ -24,6 +24,8 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +42,20 @@ LOOKS_LIKE = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
-_GAPS = " .-_*~'"
+#: Small letters of Cyrillic and Greek, or of their capitals, that pass for Latin ones.
+FOREIGN = str.maketrans("авекмнорстухіјѕԁһ" + "αβεικνορτυχ", "abekmhopctyxijsdh" + "abeikvoptux")
+_WIDE = {0xFF01 + k: 0x21 + k for k in range(94)}  # full-width forms of the ASCII signs
+_FOREIGN_LETTER, _WIDE_SIGN = (re.compile(f"[{''.join(map(chr, signs))}]") for signs in (FOREIGN, _WIDE))
+_LATIN = re.compile("[a-z]")
+_GAPS = " .-_*~'/,"
 _SIGNS = re.escape("".join(LOOKS_LIKE))
-#: Single letters with gaps between them.
-_SPACED = re.compile(rf"(?<!\w)[^\W_](?:[{re.escape(_GAPS)}]{{1,2}}[^\W_](?!\w)){{2,}}")
+#: Single letters, or signs that look like them, with gaps between them.
+_SPACED = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{_SIGNS}])(?:[{re.escape(_GAPS)}]{{1,4}}(?:[^\W_]|[{_SIGNS}])(?![^\W_])){{2,}}")
+#: A word with one or two of its inner letters starred out.
+_STARRED = re.compile(r"(?<!\w)([^\W\d_]+)(\*{1,2})([^\W\d_]+)(?!\w)")
 #: Within a stretch without spaces: signs before, between or behind letters, and repeated letters.
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])(?:[^\W\d_]*[{_SIGNS}]{{1,3}}){{1,5}}[^\W\d_]*(?![\w@])"
+    rf"(?<![\w{_SIGNS}])(?=[{_SIGNS}]*[^\W\d_])(?:[^\W\d_]*[{_SIGNS}]{{1,3}}){{1,10}}[^\W\d_]*(?![\w@])"
     r"|(?<!\w)[^\W\d_]*([^\W\d_])\1[^\W\d_]*"
 )
 _THRICE = re.compile(r"(.)\1\1")
@@ -58,6 +67,17 @@ _STARTS = (4, 5, 6, 7)
 _LONGEST = 32
 
 
+def _latin(text: str) -> str:
+    """The text in lower case, with Latin letters for full-width ones and for those of other scripts beside Latin ones."""
+    text = text.lower()
+    if not text.isascii():
+        if _WIDE_SIGN.search(text):
+            text = text.translate(_WIDE).lower()
+        if _FOREIGN_LETTER.search(text):
+            text = re.sub(r"\w+", lambda match: match[0].translate(FOREIGN) if _LATIN.search(match[0]) else match[0], text)
+    return text
+
+
 def _joined(path: tuple | None) -> str:
     """The text of a chain of (earlier path, text)."""
     parts = []
@@ -111,7 +131,7 @@ class Deobfuscator:
 
     def __setstate__(self, state):
         self.cost, self.common = state
-        self.known, self.spaced = Memo(self._decode, 100_000), Memo(lambda span: self._cut(self._decode(span)), 100_000)
+        self.known, self.spaced = Memo(self._decode, 100_000), Memo(self._close_up, 100_000)
 
     def learn_words(self, contents: list[str]) -> None:
         """Learn the common words, and what each costs, from some texts."""
@@ -149,6 +169,16 @@ class Deobfuscator:
             paths = after
         return _joined(min((cost + float(self.cost[a, b, 0]), k, made) for k, ((a, b), (cost, made)) in enumerate(paths.items()))[2])
 
+    def _close_up(self, span: str) -> str:
+        """The words behind single letters with gaps between them; rows of numbers stay."""
+        return self._cut(self._decode(span.translate(FOREIGN) if _LATIN.search(span) else span)) if sum(map(str.isalpha, span)) > 1 else span
+
+    def _unstarred(self, match: re.Match) -> str:
+        """The commonest word with letters for the stars; without one, the text as it is."""
+        fillings = product(ascii_lowercase, repeat=len(match[2]))
+        found = [word for letters in fillings if (word := match[1] + "".join(letters) + match[3]) in self.common]
+        return min(found, key=self.common.get, default=match[0])
+
     def _cut(self, letters: str) -> str:
         """``letters`` cut into the likeliest words; uncommon ones cost what their letters cost, and more."""
         if not self.common:
@@ -168,10 +198,12 @@ class Deobfuscator:
 
     def stretches(self, text: str) -> list[str]:
         """The text in lower case without gaps inside words, cut at white space."""
-        return _SPACED.sub(lambda match: self.spaced[match[0]], text.lower()).split()
+        return _SPACED.sub(lambda match: self.spaced[match[0]], _latin(text)).split()
 
     def words(self, stretch: str) -> list[str]:
         """The restored words of a stretch without white space."""
+        if "*" in stretch:
+            stretch = _STARRED.sub(self._unstarred, stretch)
         return _WORD.findall(_DISGUISED.sub(lambda match: match[0] if match[0] in self.common else self.known[match[0]], stretch))
 
     def __call__(self, text: str) -> str:
@@ -250,12 +282,13 @@ def fit(contents: list[str], y: np.ndarray, share: float, restore: Deobfuscator,
     restore.learn_words(contents)
     stretches = [[*map(sys.intern, restore.stretches(text))] for text in contents]  # equal strings share memory
     fold = np.arange(len(y)) % folds
+    words = Memo(restore.words, 100_000)
     parts = [[[Counter(), Counter()] for _ in (0, 1)] for _ in range(folds)]
     for k, found in enumerate(stretches):
         by_word, by_document = parts[fold[k]][int(y[k])]
         tally: Counter = Counter()
         for stretch, times in Counter(found).items():
-            for word in restore.words(stretch):
+            for word in words[stretch]:
                 for sign in _signs(word):
                     tally[sign] += times
         by_word.update(tally)
