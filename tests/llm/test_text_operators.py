@@ -163,7 +163,7 @@ def test_disguised_words_are_read_whole(spark):
     assert restore("p i t y") == "pity"
     for disguised in ("i_d_i_o_t", "1 d i o t", "i d ! o t", "i   d   i   o   t", "i/d/i/o/t", "id*ot", "i**ot", "іdіоt", "і d і о t", "ＩＤＩＯＴ"):
         assert restore(disguised) == "idiot", disguised
-    assert [restore(x) for x in ("3 4 5 6 apples", "x*y", "река")] == ["apples", "x y", "река"]  # no disguises
+    assert [restore(x) for x in ("3 4 5 6 pears", "x*y", "река")] == ["pears", "x y", "река"]  # no disguises
 
 
 def test_surrogates_keep_kind_identity_and_distinctness(spark):
