@@ -91,16 +91,16 @@ def backtest(rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, finalists=FINAL
     because no fold's training or validation range reaches it.
     """
     folds = [r.asDict() for r in fold_table(rows.sparkSession, cfg).collect()]
+    trains = [fold_rows(rows, f, "train") for f in folds]
     jobs, meta = [], []
     for name, depth, trees in finalists:
         s = GradientBoostingSettings(max_depth=depth, learning_rate=rate, n_trees=trees, row_sampling=FIRST_BOOSTING.row_sampling,
                                      feature_sampling=FIRST_BOOSTING.feature_sampling, l2_leaf_penalty=FIRST_BOOSTING.l2_leaf_penalty,
                                      seed=FIRST_BOOSTING.seed, max_bins=FIRST_BOOSTING.max_bins)
-        for f in folds:
-            train = fold_rows(rows, f, "train")
-            jobs.append(T.boosting_fit_job(s, train, cfg, False, f"fold{f['fold']}:{f['validation_start']}"))
+        for f, train in zip(folds, trains):
+            jobs.append((s, train))
             meta.append((name, f, train))
-    models = T.fit_many(jobs)
+    models = T.fit_boosting(jobs, cfg)
     parts = []
     for (name, f, train), m in zip(meta, models):
         val = fold_rows(rows, f, "validation")

@@ -69,3 +69,17 @@ def test_every_row_trains_exactly_one_shard(spark):
 def test_no_training_rows_predict_nothing(spark):
     df = spark.createDataFrame([(1, "a", 1.0, 1.0)], "id int, kind string, x double, label double")
     assert [p is None or np.isnan(p) for p in _predicted(_fit(df.where("id > 1"), ONE_STUMP), df)] == [True]
+
+
+def test_more_rows_give_larger_shards_once_there_are_six_ensembles(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2], float(i), float(i)) for i in range(900)], "id int, kind string, x double, label double")
+    sizes = [r["rows"] for r in _fit(df, ONE_STUMP, rows_per_shard=50).stages[-1].parts().collect()]
+    assert len(sizes) == 6 and sum(sizes) == 900
+
+
+def test_first_trees_of_a_long_fit_are_those_of_a_short_one(spark):
+    df = spark.createDataFrame([(i, "ab"[i % 2], float(i % 17), float(i % 17 + i % 2)) for i in range(200)],
+                               "id int, kind string, x double, label double").repartition(2)
+    long, short = [_fit(df, GradientBoostingSettings(max_depth=3, n_trees=n)) for n in (9, 4)]
+    assert _predicted(long.stages[-1].with_trees(4), short.stages[0].transform(df)) == pytest.approx(_predicted(short, df))
+    assert _predicted(long, df) != pytest.approx(_predicted(short, df))
