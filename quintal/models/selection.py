@@ -71,7 +71,7 @@ def grid_search(rows: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, points=None)
     """Fit every grid point on 'train' (no month), score 'validation', select one."""
     points = list(points or grid_points())
     train, val = T.only(rows, "train"), T.only(rows, "validation")
-    models = T.fit_many([T.boosting_fit_job(s, train, cfg, False, "train") for s in points])
+    models = T.fit_boosting([(s, train) for s in points], cfg)
     parts = []
     for i, (s, m) in enumerate(zip(points, models), start=1):
         met = regression_metrics(m.transform(val))

@@ -31,6 +31,10 @@ def test_backtest_fits_once_for_both_tree_counts(fits_of):
     assert fits_of(selection.backtest) == 10
 
 
+def test_grid_fits_once_for_both_tree_counts(fits_of):
+    assert fits_of(selection.grid_search) == 6
+
+
 def test_rows_to_score_are_dealt_evenly(spark):
     parts = training.spread(spark.range(100).coalesce(1), 30).rdd.glom().map(len).collect()
     assert len(parts) == 4 and max(parts) - min(parts) <= 1
