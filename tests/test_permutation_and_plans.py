@@ -35,6 +35,13 @@ def test_permutation_keeps_each_column_as_a_multiset(spark):
     assert moved > 0
 
 
+def test_permuted_rows_are_never_broadcast(spark):
+    preds = spark.createDataFrame([(1, 50.0, "0100", 20, 3, 0.01, 9.0)], "row_id long, built_area double, postal_prefix string, "
+                                  "pattern_code long, property_age long, ideal_fraction double, actual double")
+    plan = permuted_rows(preds, repeats=3, bits=3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_date_range_reaches_parquet_and_partitions(spark, tmp_path):
     import datetime as dt
 
