@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline
 
 from quintal.config import GradientBoostingSettings
+from quintal.models import boosting
 from quintal.models.boosting import BoostedTrees, Slots, ensemble_values, fit_ensemble
 from quintal.models.features import RareCategoryIndexer
 
@@ -71,6 +72,16 @@ def test_no_training_rows_predict_nothing(spark):
     assert [p is None or np.isnan(p) for p in _predicted(_fit(df.where("id > 1"), ONE_STUMP), df)] == [True]
 
 
+def test_differences_give_the_same_histograms_as_counting(monkeypatch):
+    rng = np.random.default_rng(4)
+    rows, residual, node = np.stack([rng.integers(0, 5, 3000), rng.integers(5, 12, 3000)]), rng.normal(size=3000), rng.integers(0, 4, 3000)
+    starts = np.array([0, 5, 12])
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 700)
+    parents = boosting._histograms(rows, residual, node // 2, 2, starts)
+    got = boosting._child_histograms(parents, rows, residual, node, starts)
+    assert got == pytest.approx(boosting._histograms(rows, residual, node, 4, starts))
+
+
 def test_more_rows_give_larger_shards_once_there_are_six_ensembles(spark):
     df = spark.createDataFrame([(i, "ab"[i % 2], float(i), float(i)) for i in range(900)], "id int, kind string, x double, label double")
     sizes = [r["rows"] for r in _fit(df, ONE_STUMP, rows_per_shard=50).stages[-1].parts().collect()]
