@@ -14,6 +14,8 @@ from quintal import schema as S
 from quintal.config import DEFAULT_CONFIG, StudyConfig
 from quintal.operators.cleaning import in_analysis
 
+# So many row hashes take some 150 MB in each executor.
+MOST_SENT_HASHES = 3_000_000
 BUILDING_WORDS = "TORRE|BLOCO|EDIFICIO|APTO|APART|COND"
 
 
@@ -21,11 +23,13 @@ def duplicate_filings(interim: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) ->
     """Filings that occur more than once, told apart into repeated deliveries and repeated entries.
 
     Rows are one filing when all 28 sheet columns are equal, null equalling null.  Row hashes find the
-    few rows that can have a copy, so only those are grouped by their whole contents.
+    few rows that can have a copy, so only those are grouped by their whole contents.  Those hashes are
+    sent to the rows, which stay where they are; only where copies abound do whole rows move to be matched.
     """
     sheet = list(S.SHEET_COLUMNS)
     hashed = interim.withColumn("__hash", F.xxhash64(*sheet))
-    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash")
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash").localCheckpoint()
+    repeated = F.broadcast(repeated) if repeated.count() <= MOST_SENT_HASHES else repeated.hint("merge")
     copies = hashed.join(repeated, "__hash", "left_semi").groupBy(*sheet, *S.ROW_IDENTITY).agg(F.count(F.lit(1)).alias("deliveries"))
     filings = copies.groupBy(*sheet).agg(
         F.min(F.struct(*S.ROW_IDENTITY)).alias("first"), F.sum("deliveries").alias("rows"), F.count(F.lit(1)).alias("sheet_rows"))

@@ -69,6 +69,22 @@ def test_repeated_filings_tell_delivery_from_entry(spark):
     assert got == [("wb.xlsx", "ABR-2025", 6, 2, 2, False), ("wb.xlsx", "JAN-2025", 1, 3, 2, True)]
 
 
+def test_only_filings_with_a_copy_move_unless_copies_abound(spark, monkeypatch):
+    rows = interim_frame(spark, [sale(cadastre_id=str(k // 2 if k < 6 else k)) for k in range(40)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent whole
+    try:
+        few = filings.duplicate_filings(rows)
+        few_plan, found = few._jdf.queryExecution().executedPlan().toString(), sorted(map(tuple, few.collect()))
+        monkeypatch.setattr(filings, "MOST_SENT_HASHES", 2)
+        many = filings.duplicate_filings(rows)
+        many_plan = many._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in few_plan and "SortMergeJoin" not in few_plan and "SortMergeJoin" in many_plan
+        assert [r[3] for r in found] == [2, 2, 2] and sorted(map(tuple, many.collect())) == found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_drift_is_the_largest_gap_between_the_distributions(spark):
     columns = "requested_at timestamp, built_area double, property_age long, ideal_fraction double, postal_prefix string, pattern_code long"
     new_year = dt.datetime(2026, 1, 31, 23, 59)
