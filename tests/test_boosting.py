@@ -82,6 +82,29 @@ def test_differences_give_the_same_histograms_as_counting(monkeypatch):
     assert got == pytest.approx(boosting._histograms(rows, residual, node, 4, starts))
 
 
+def test_many_rows_get_the_values_that_few_rows_get():
+    rng = np.random.default_rng(8)
+    slots = Slots([6], [list(np.linspace(0, 1, 20))])
+    rows = slots.of([rng.integers(0, 6, 70_000).astype(float), rng.random(70_000)])
+    usable = np.flatnonzero(slots.tables()[2])
+    ensemble = 2.0, rng.choice(usable, (4, 127)).astype(np.int32), rng.normal(size=(4, 128))
+    parts = [ensemble_values(rows[:, lo:lo + 10_000], slots, *ensemble) for lo in range(0, 70_000, 10_000)]
+    assert ensemble_values(rows, slots, *ensemble).tolist() == np.concatenate(parts).tolist()
+
+
+@pytest.mark.parametrize("depth", [1, 3, 6, 8])
+def test_leaf_search_finds_the_leaves_that_a_walk_finds(depth):
+    rng = np.random.default_rng(depth)
+    slots = Slots([90, 4], [[0.2, 0.5], list(np.linspace(0, 1, 64)), []])
+    rows = slots.of([rng.integers(0, 90, 3000).astype(float), rng.integers(0, 4, 3000).astype(float), *rng.random((3, 3000))])
+    column, last, usable = slots.tables()
+    splits = rng.choice(np.append(np.flatnonzero(usable), len(usable)), (5, 2**depth - 1)).astype(np.int32)  # "no split" too
+    search = boosting.LeafSearch(slots.starts(), depth)
+    for tree in splits:
+        found = search.leaves(rows, search.codes(rows), tree, boosting._reachable_leaves(tree, column, last), column, last)
+        assert found.tolist() == boosting._leaf_numbers(rows, tree, column, last).tolist()
+
+
 def test_more_rows_give_larger_shards_once_there_are_six_ensembles(spark):
     df = spark.createDataFrame([(i, "ab"[i % 2], float(i), float(i)) for i in range(900)], "id int, kind string, x double, label double")
     sizes = [r["rows"] for r in _fit(df, ONE_STUMP, rows_per_shard=50).stages[-1].parts().collect()]
