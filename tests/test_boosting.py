@@ -82,6 +82,39 @@ def test_differences_give_the_same_histograms_as_counting(monkeypatch):
     assert got == pytest.approx(boosting._histograms(rows, residual, node, 4, starts))
 
 
+@pytest.fixture
+def made_up_shard():
+    rng = np.random.default_rng(6)
+    slots = Slots([30, 4], [list(np.linspace(0, 1, 20)), list(np.linspace(0, 1, 40))])
+    columns = [rng.integers(0, 30, 6000).astype(float), rng.integers(0, 4, 6000).astype(float), *rng.random((2, 6000))]
+    label = columns[0] * columns[2] + 5 * columns[1] + 9 * (columns[3] > 0.3) + rng.normal(size=6000)
+
+    def fit(depth: int = 6):
+        return fit_ensemble(slots.of(columns), label, slots, trees=5, depth=depth, rate=0.3, row_sampling=0.8, feature_sampling=0.8,
+                            penalty=1.0, seed=3)
+
+    return fit
+
+
+@pytest.mark.parametrize("depth", [1, 4, 6, 9])
+def test_large_shards_get_the_trees_that_small_ones_get(made_up_shard, monkeypatch, depth):
+    base, splits, leaves = made_up_shard(depth)
+    monkeypatch.setattr(boosting, "FEWEST_JOINT_ROWS", 1000)
+    monkeypatch.setattr(boosting, "ROWS_PER_COUNT", 1700)
+    joint = made_up_shard(depth)
+    assert joint[0] == base and joint[1][:, :31].tolist() == splits[:, :31].tolist()
+    assert joint[2].sum(1) == pytest.approx(leaves.sum(1), rel=0.05, abs=0.5)
+
+
+def test_large_shards_count_each_row_a_few_times_only(made_up_shard, monkeypatch):
+    counted, count = [], np.bincount
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 1000)
+    monkeypatch.setattr(boosting, "FEWEST_JOINT_ROWS", 1000, raising=False)
+    monkeypatch.setattr(np, "bincount", lambda cells, *more, **named: counted.append(len(cells)) or count(cells, *more, **named))
+    made_up_shard()
+    assert sum(counted) / 6000 / 5 < 10
+
+
 def test_many_rows_get_the_values_that_few_rows_get():
     rng = np.random.default_rng(8)
     slots = Slots([6], [list(np.linspace(0, 1, 20))])
