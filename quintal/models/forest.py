@@ -70,39 +70,53 @@ def _column_splits(value, node, residual, count, min_rows, shared):
     return best, split
 
 
+def _by_child(rows: np.ndarray, right: np.ndarray, places: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Rows that come sorted by parent, now by child; ``places`` are those of all left and of all right children's rows."""
+    out = np.empty_like(rows)
+    out[places[0]], out[places[1]] = rows.take(np.flatnonzero(~right)), rows.take(np.flatnonzero(right))
+    return out
+
+
 def grow_tree(columns: np.ndarray, label: np.ndarray, shared: list[float], min_rows: int):
     """Split column (-1 in leaves), split or leaf value and left child of every node; the right child follows it.
 
     ``columns`` holds one row per column, those of categories first.
     """
     orders = [np.argsort(c, kind="stable") for c in columns]
-    node, active, nodes = np.zeros(len(label), dtype=np.int64), np.ones(len(label), dtype=bool), 1
+    node, nodes = np.zeros(len(label), dtype=np.int64), 1
     out, made = [], 1
     while nodes:
-        own = node[active]
-        count = np.bincount(own, minlength=nodes)
-        mean = np.bincount(own, label[active], nodes) / count
+        count = np.bincount(node, minlength=nodes)
+        mean = np.bincount(node, label, nodes) / count
         residual = label - mean[node]
         # A split has to beat the rounding error of the sums.
-        gain = 1e-10 * np.bincount(own, residual[active] ** 2, nodes) + count * (1e-9 * mean) ** 2
+        gain = 1e-10 * np.bincount(node, residual**2, nodes) + count * (1e-9 * mean) ** 2
         column, value = np.full(nodes, -1), mean
         for j, order in enumerate(orders):
-            order = order[active[order]]
-            orders[j] = order = order[np.argsort(node[order], kind="stable")]
-            best, split = _column_splits(columns[j][order], node[order], residual[order], count, min_rows,
+            best, split = _column_splits(columns[j].take(order), node, residual.take(order), count, min_rows,
                                          shared[j] if j < len(shared) else None)
             better = best > gain
             gain, column, value = np.where(better, best, gain), np.where(better, j, column), np.where(better, split, value)
         inner = column >= 0
         rank = np.cumsum(inner) - 1
         out.append((column.astype(np.int16), value, np.where(inner, made + 2 * rank, 0).astype(np.int32)))
-        active &= inner[node]
-        rows = np.flatnonzero(active)
+        rows = np.flatnonzero(inner[node])
         at = node[rows]
-        node[rows] = 2 * rank[at] + _goes_right(columns[column[at], rows], value[at], column[at] < len(shared))
-        node[~active] = 0
+        right = _goes_right(columns[column[at], rows], value[at], column[at] < len(shared))
         nodes = 2 * int(inner.sum())
         made += nodes
+        # The rows of a node stay side by side, in their old order, so that reading them stays in a processor's cache.
+        node = np.repeat(np.arange(nodes), np.bincount(2 * rank[at] + right, minlength=nodes))
+        in_right = node % 2 == 1
+        places = np.flatnonzero(~in_right), np.flatnonzero(in_right)
+        rows = _by_child(rows, right, places)
+        moved = np.full(len(label), -1)
+        moved[rows] = np.arange(len(rows))
+        for j, order in enumerate(orders):
+            order = moved.take(order)
+            order = order.take(np.flatnonzero(order >= 0))
+            orders[j] = _by_child(order, in_right.take(order), places)
+        columns, label = columns.take(rows, axis=1), label.take(rows)
     return tuple(np.concatenate(part) for part in zip(*out))
 
 

@@ -68,3 +68,11 @@ def test_missing_and_unseen_values(spark):
     assert missing == nan > 0.8 and unseen == null < 0.3
     empty = _pipeline(trees=20).fit(df.where("id < 0"))
     assert [p is None or np.isnan(p) for p in _predicted(empty, odd)] == [True] * 4
+
+
+def test_a_tree_sorts_each_column_once_however_deep_it_grows(monkeypatch):
+    rng = np.random.default_rng(3)
+    columns, sorts, sort = np.stack([rng.integers(0, 5, 500).astype(float), rng.random(500)]), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *given, **named: sorts.append(1) or sort(*given, **named))
+    column, _, _ = grow_tree(columns, rng.random(500), [4.0], 2)
+    assert (column >= 0).sum() > 50 and len(sorts) == 2
